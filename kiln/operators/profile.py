@@ -160,25 +160,30 @@ def pairwise_density(df: DataFrame, cols=None, bins: int = 10, ranges=None) -> D
 def pairwise_correlation(df: DataFrame, cols=None) -> DataFrame:
     """Pearson correlation for every column pair over rows where both are non-null.
 
-    Uses the numerically stable ``covar_samp`` and ``stddev_samp`` aggregates;
-    a constant column or fewer than two rows give null instead of an error.
+    Each row is unpivoted into one (pair, a, b) entry per column pair with
+    both values present, and a grouped aggregation over the pair index uses
+    the numerically stable ``covar_samp`` and ``stddev_samp``.  The group
+    count is fixed by the column count, so partial aggregation keeps the
+    shuffle to a few rows per task.  A constant column or fewer than two rows
+    give null instead of an error.
     """
     cols = cols or numeric_columns(df)
-    aggs, structs = [], []
-    for k, (a, b) in enumerate(combinations(cols, 2)):
-        xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        both = xa.isNotNull() & xb.isNotNull()
-        aggs += [
-            F.count(F.when(both, F.lit(1))).alias(f"n{k}"),
-            F.covar_samp(xa, xb).alias(f"c{k}"),
-            F.stddev_samp(F.when(both, xa)).alias(f"sa{k}"),
-            F.stddev_samp(F.when(both, xb)).alias(f"sb{k}"),
-        ]
-        r = F.try_divide(F.col(f"c{k}"), F.col(f"sa{k}") * F.col(f"sb{k}"))
-        r = F.when(F.col(f"sa{k}") * F.col(f"sb{k}") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.col(f"n{k}").cast("bigint").alias("n"), r.alias("corr")))
-    return _stack(df.agg(*aggs), structs)
+    pairs = list(combinations(cols, 2))
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+        for k, (a, b) in enumerate(pairs)
+    ])
+    long = df.select(F.inline(entries)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    stats = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("a", "b").alias("c"),
+        F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb"))
+    r = F.try_divide(F.col("c"), F.col("sa") * F.col("sb"))
+    r = F.when(F.col("sa") * F.col("sb") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    names = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)],
+                                            "pair int, col_a string, col_b string")
+    spine = F.broadcast(names)
+    return spine.join(stats.select("pair", "n", r.alias("corr")), "pair", "left").select(
+        "col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "corr")
 
 
 def sample_rows(df: DataFrame, key: str, seed: int, fraction: float = 0.1) -> DataFrame:
