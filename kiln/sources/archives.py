@@ -45,6 +45,11 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "content").mapInPandas(run, MEMBER_SCHEMA)
 
 
+# Extracted bytes are handed back to Spark in batches of about this size, so a
+# task never holds more than one archive plus one batch of its members.
+BATCH_BYTES = 64 << 20
+
+
 def extract_members(archives: DataFrame, keep=None) -> DataFrame:
     """Member rows with their extracted bytes; ``keep(name)`` selects which members to read.
 
@@ -53,7 +58,7 @@ def extract_members(archives: DataFrame, keep=None) -> DataFrame:
     """
     def run(batches):
         for pdf in batches:
-            rows = []
+            rows, size = [], 0
             for aid, data in zip(pdf["archive_id"], pdf["content"]):
                 for zf, info in _entries(bytes(data)):
                     if info.filename.endswith("/") or (keep is not None and not keep(info.filename)):
@@ -63,5 +68,9 @@ def extract_members(archives: DataFrame, keep=None) -> DataFrame:
                     except (zipfile.BadZipFile, OSError, ValueError):
                         body = None
                     rows.append((int(aid), info.filename, False, int(info.file_size), int(info.CRC), body))
+                    size += len(body or b"")
+                    if size >= BATCH_BYTES:
+                        yield pd.DataFrame(rows, columns=CONTENT_SCHEMA.names)
+                        rows, size = [], 0
             yield pd.DataFrame(rows, columns=CONTENT_SCHEMA.names)
     return archives.select("archive_id", "content").mapInPandas(run, CONTENT_SCHEMA)
