@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kiln import session
 from kiln.operators import files as fl
 from kiln.operators import images, manifests
+from kiln.sources import folders
 from kiln.sources.tables import read_table, table_path
 
 NUM_CLASSES = 101
@@ -275,3 +276,102 @@ def holdout_tail(df: DataFrame, by: str, order: str, fraction: float = 0.1) -> D
 def shard_holdout_tail(spark: SparkSession, root: str) -> DataFrame:
     """The last 10% of each shard's rows by file_id are held out for validation."""
     return holdout_tail(shard_rows(spark, root), "shard", "file_id").select("file_id", "shard", "role")
+
+
+# ------------------------------------------------------------ ingest and split folders
+
+def food_image_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Landing events into the current decoded image table; undecodable current files are quarantined.
+
+    The whole event table is one upsert batch into the image table of
+    ``kiln.streaming.ingest``, so a rerun rewrites the same batch and adds no
+    row twice; the quarantine stays readable beside the table.
+    """
+    from kiln.streaming import ingest
+    table = session.job_dir(spark, "food_image_table", table_path(root, "image_files"))
+    ingest.upsert_batch(_events(spark, root), 0, table)
+    return ingest.current_images(spark, table)
+
+
+SPLIT_SCHEMA = "file_id bigint, path string, file_name string, unlisted boolean, split string, class_name string"
+
+
+def split_materialize_once(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest split written once, partitioned by split and class, and read back.
+
+    A complete copy is reused; a copy without its completion mark is refused.
+    """
+    out = session.job_dir(spark, "food_split_table", table_path(root, "image_files"),
+                          table_path(root, "manifest_lines"))
+
+    def write(folder: str) -> None:
+        (manifest_split(spark, root).select("file_id", "path", "file_name", "unlisted", "split", "class_name")
+         .write.mode("overwrite").partitionBy("split", "class_name").parquet(folder))
+
+    folders.materialize_once(out, write)
+    stored = spark.read.schema(SPLIT_SCHEMA).parquet(out)
+    return stored.select("file_id", "split", "path", "class_name", "file_name", "unlisted")
+
+
+def _safe_segment(col):
+    c = F.col(col)
+    return (c.isNotNull() & (F.length(c) > 0) & ~c.isin(".", "..") & ~c.contains("/") & ~c.contains("\\")
+            & (F.octet_length(c) <= folders.MAX_NAME_BYTES))
+
+
+def _write_split_files(out: str):
+    def run(batches):
+        import pandas as pd
+        from kiln.sources.folders import join, write_bytes
+        for pdf in batches:
+            for split, cls, name, body in zip(pdf["split"], pdf["class_name"], pdf["file_name"], pdf["content"]):
+                write_bytes(join(out, "files", split, cls, name), bytes(body) if body is not None else b"")
+            yield pdf.drop(columns=["content"])
+    return run
+
+
+def split_files_folder(spark: SparkSession, root: str) -> str:
+    """Copy every current file into files/<split>/<class>/<name> once, with reports.
+
+    The split is decided on metadata; only the chosen files' bytes are joined
+    in and written by the executors.  ``listing`` holds one row per written
+    file; ``leaked`` the files listed in neither manifest (written to both
+    splits), ``dropped`` those listed in both (written to neither) and
+    ``rejected`` names that would leave their folder or exceed the longest
+    file name a file system accepts; ``malformed`` the
+    manifest lines that do not parse.  The completion mark is written last.
+    """
+    out = session.job_dir(spark, "food_split_files", table_path(root, "image_files"),
+                          table_path(root, "manifest_lines"), table_path(root, "class_list"))
+
+    def write(folder: str) -> None:
+        _classes(spark, root).write.mode("overwrite").parquet(folders.join(folder, "class_dictionary"))
+        (manifests.malformed_lines(read_table(spark, root, "manifest_lines"))
+         .write.mode("overwrite").parquet(folders.join(folder, "malformed")))
+        listing = current_listing(spark, root)
+        split = manifests.split_by_manifest(listing.select("file_id", "class_name", "file_name", "length"),
+                                            _entries(spark, root))
+        safe = _safe_segment("class_name") & _safe_segment("file_name")
+        split.where(~safe).write.mode("overwrite").parquet(folders.join(folder, "rejected"))
+        chosen = split.where(safe)
+        content = _events(spark, root).select("file_id", "content").dropDuplicates(["file_id"])
+        rows = chosen.join(content, "file_id")
+        written = rows.mapInPandas(
+            _write_split_files(folder),
+            "file_id bigint, class_name string, file_name string, length bigint, split string, unlisted boolean")
+        written.write.mode("overwrite").parquet(folders.join(folder, "listing"))
+        stored = spark.read.parquet(folders.join(folder, "listing"))
+        stored.where("unlisted").select("file_id", "class_name", "file_name").distinct() \
+            .write.mode("overwrite").parquet(folders.join(folder, "leaked"))
+        (listing.join(split.select("file_id"), "file_id", "left_anti")
+         .select("file_id", "class_name", "file_name")
+         .write.mode("overwrite").parquet(folders.join(folder, "dropped")))
+
+    folders.materialize_once(out, write)
+    return out
+
+
+def food_manifest_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the food collection into train and test folders by the manifests, once; one row per written file."""
+    stored = spark.read.parquet(folders.join(split_files_folder(spark, root), "listing"))
+    return stored.select("split", "file_id", "class_name", "file_name", "length", "unlisted")

@@ -30,6 +30,10 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
+# Longest file or folder name, in bytes, that common file systems accept.
+MAX_NAME_BYTES = 255
+
+
 def join(uri: str, *parts: str) -> str:
     return posixpath.join(uri, *parts)
 
@@ -48,7 +52,7 @@ def write_bytes(uri: str, data: bytes) -> None:
     filesystem, path = resolve(uri)
     parent = posixpath.dirname(path)
     filesystem.create_dir(parent, recursive=True)
-    tmp = posixpath.join(parent, f".{posixpath.basename(path)}.{uuid.uuid4().hex}.tmp")
+    tmp = posixpath.join(parent, f".tmp-{uuid.uuid4().hex}")
     with filesystem.open_output_stream(tmp) as out:
         out.write(data)
     filesystem.move(tmp, path)
