@@ -42,7 +42,7 @@ def _activate(t: np.ndarray, activation: str | None) -> np.ndarray:
         e = np.exp(t - t.max(axis=-1, keepdims=True))
         return e / e.sum(axis=-1, keepdims=True)
     if activation == "sigmoid":
-        return 1.0 / (1.0 + np.exp(-t))
+        return 0.5 * (1.0 + np.tanh(0.5 * t))
     return t
 
 
@@ -103,55 +103,7 @@ def output_shapes(layers: list[dict]) -> list[list[int]]:
     return shapes
 
 
-# ------------------------------------------------------------ dense training
-
-def init_dense(sizes: list[int], rng: np.random.Generator) -> list[dict]:
-    """Glorot-uniform kernels and zero biases for a stack of dense layers."""
-    params = []
-    for n_in, n_out in zip(sizes[:-1], sizes[1:]):
-        limit = np.sqrt(6.0 / (n_in + n_out))
-        params.append({"kernel": rng.uniform(-limit, limit, (n_in, n_out)), "bias": np.zeros(n_out)})
-    return params
-
-
-def dense_forward(params: list[dict], x: np.ndarray, activations: list[str],
-                  dropout: float = 0.0, rng: np.random.Generator | None = None):
-    """Forward pass of a dense stack, keeping what backprop needs.
-
-    Dropout (inverted, rate ``dropout``) applies to every hidden output when
-    ``rng`` is given, i.e. during training only.
-    """
-    acts, masks = [x], []
-    t = x
-    for k, (p, act) in enumerate(zip(params, activations)):
-        t = _activate(t @ p["kernel"] + p["bias"], act)
-        last = k == len(params) - 1
-        if not last and dropout > 0 and rng is not None:
-            mask = (rng.random(t.shape) >= dropout) / (1.0 - dropout)
-            t = t * mask
-            masks.append(mask)
-        else:
-            masks.append(None)
-        acts.append(t)
-    return acts, masks
-
-
-def dense_grads(params: list[dict], acts: list[np.ndarray], masks, activations: list[str],
-                y: np.ndarray) -> list[dict]:
-    """Gradients of the mean binary log loss for a stack ending in one sigmoid unit."""
-    n = y.shape[0]
-    delta = (acts[-1] - y.reshape(-1, 1)) / n
-    grads = [None] * len(params)
-    for k in range(len(params) - 1, -1, -1):
-        grads[k] = {"kernel": acts[k].T @ delta, "bias": delta.sum(axis=0)}
-        if k > 0:
-            delta = delta @ params[k]["kernel"].T
-            if masks[k - 1] is not None:
-                delta = delta * masks[k - 1]
-            if activations[k - 1] == "relu":
-                delta = delta * (acts[k] > 0)
-    return grads
-
+# ------------------------------------------------------------ optimiser and metrics
 
 def rmsprop_step(params, grads, state, lr: float, rho: float = 0.9, eps: float = 1e-7) -> None:
     """One RMSprop update in place: a running mean of squared gradients scales each step."""
@@ -168,3 +120,148 @@ def binary_metrics(p: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     loss = float(np.mean(-(y * np.log(q) + (1 - y) * np.log(1 - q))))
     acc = float(np.mean((q > 0.5) == (y > 0.5)))
     return loss, acc
+
+
+# ------------------------------------------------------------ training any layer stack
+
+def init_layers(layers: list[dict], rng: np.random.Generator) -> list[dict]:
+    """Fresh weights for an architecture: Glorot-uniform kernels, zero biases."""
+    out = []
+    shapes = output_shapes(layers)
+    prev = None
+    for layer, shape in zip(layers, shapes):
+        new = {k: v for k, v in layer.items() if k not in ("kernel", "bias")}
+        if layer["type"] == "conv2d":
+            kh, kw = layer["config"].get("kernel", [3, 3])
+            cin, cout = prev[-1], int(layer["config"]["filters"])
+            limit = np.sqrt(6.0 / (kh * kw * (cin + cout)))
+            new["kernel"] = rng.uniform(-limit, limit, (kh, kw, cin, cout))
+            new["bias"] = np.zeros(cout)
+        elif layer["type"] == "dense":
+            n_in, n_out = prev[0], int(layer["config"]["units"])
+            limit = np.sqrt(6.0 / (n_in + n_out))
+            new["kernel"] = rng.uniform(-limit, limit, (n_in, n_out))
+            new["bias"] = np.zeros(n_out)
+        out.append(new)
+        prev = shape
+    return out
+
+
+def _forward_train(layers, x, rng, dropout_on: bool):
+    caches, t = [], x.astype(np.float64)
+    for layer in layers:
+        kind = layer["type"]
+        cache = {"in": t}
+        if kind == "conv2d":
+            z = conv2d_same(t, layer["kernel"], layer["bias"])
+            t = _activate(z, layer["activation"])
+        elif kind == "max_pool":
+            t = max_pool(t, 2)
+        elif kind == "flatten":
+            cache["shape"] = t.shape
+            t = t.reshape(t.shape[0], -1)
+        elif kind == "dropout":
+            rate = float(layer["config"].get("rate", 0.0))
+            if dropout_on and rate > 0:
+                cache["mask"] = (rng.random(t.shape) >= rate) / (1.0 - rate)
+                t = t * cache["mask"]
+        elif kind == "dense":
+            z = t @ layer["kernel"] + layer["bias"]
+            t = _activate(z, layer["activation"])
+        cache["out"] = t
+        caches.append(cache)
+    return t, caches
+
+
+def _activation_grad(layer, cache, d):
+    act = layer.get("activation")
+    if act == "relu":
+        return d * (cache["out"] > 0)
+    return d
+
+
+def loss_and_grad(p: np.ndarray, y: np.ndarray, loss: str, last_activation: str):
+    """Mean loss over rows and the gradient with respect to the last layer's pre-activation.
+
+    ``categorical``: -ln p[true] with softmax outputs.  ``binary``: the mean
+    over outputs of -(y ln p + (1 - y) ln(1 - p)), on sigmoid or softmax outputs.
+    """
+    n = p.shape[0]
+    q = np.clip(p, 1e-7, 1 - 1e-7)
+    if loss == "categorical":
+        value = float(np.mean(-np.log(np.sum(q * y, axis=1))))
+        return value, (p - y) / n
+    value = float(np.mean(-(y * np.log(q) + (1 - y) * np.log(1 - q))))
+    if last_activation == "sigmoid":
+        return value, (p - y) / (n * p.shape[1])
+    dp = (q - y) / (q * (1 - q)) / (n * p.shape[1])
+    return value, p * (dp - np.sum(dp * p, axis=1, keepdims=True))
+
+
+def _backward(layers, caches, dz_last):
+    grads = [None] * len(layers)
+    d = None
+    for k in range(len(layers) - 1, -1, -1):
+        layer, cache = layers[k], caches[k]
+        kind = layer["type"]
+        if kind in ("dense", "conv2d"):
+            dz = dz_last if d is None else _activation_grad(layer, cache, d)
+            x = cache["in"]
+            if kind == "dense":
+                grads[k] = {"kernel": x.T @ dz, "bias": dz.sum(axis=0)}
+                d = dz @ layer["kernel"].T
+            else:
+                kh, kw = layer["kernel"].shape[:2]
+                b, h, w, _ = x.shape
+                padded = np.pad(x, ((0, 0), (kh // 2, kh // 2), (kw // 2, kw // 2), (0, 0)))
+                dk = np.zeros_like(layer["kernel"])
+                dpad = np.zeros_like(padded)
+                for i in range(kh):
+                    for j in range(kw):
+                        patch = padded[:, i:i + h, j:j + w, :]
+                        dk[i, j] = np.tensordot(patch, dz, axes=([0, 1, 2], [0, 1, 2]))
+                        dpad[:, i:i + h, j:j + w, :] += dz @ layer["kernel"][i, j].T
+                grads[k] = {"kernel": dk, "bias": dz.sum(axis=(0, 1, 2))}
+                d = dpad[:, kh // 2:kh // 2 + h, kw // 2:kw // 2 + w, :]
+        elif kind == "max_pool":
+            x = cache["in"]
+            b, h, w, c = x.shape
+            h2, w2 = h // 2, w // 2
+            xs = x[:, :h2 * 2, :w2 * 2, :].reshape(b, h2, 2, w2, 2, c)
+            mx = cache["out"][:, :, None, :, None, :]
+            mask = (xs == mx)
+            mask = mask / np.maximum(mask.sum(axis=(2, 4), keepdims=True), 1)
+            dx = np.zeros_like(x)
+            dx[:, :h2 * 2, :w2 * 2, :] = (mask * d[:, :, None, :, None, :]).reshape(b, h2 * 2, w2 * 2, c)
+            d = dx
+        elif kind == "flatten":
+            d = d.reshape(cache["shape"])
+        elif kind == "dropout" and "mask" in cache:
+            d = d * cache["mask"]
+    return grads
+
+
+def new_optimizer_state(layers: list[dict]) -> list[dict | None]:
+    return [{"kernel": np.zeros_like(l["kernel"]), "bias": np.zeros_like(l["bias"])} if "kernel" in l else None
+            for l in layers]
+
+
+def train_batches(layers: list[dict], x: np.ndarray, y: np.ndarray, batch_size: int, lr: float, loss: str,
+                  rng: np.random.Generator, state=None):
+    """RMSprop over consecutive batches of (x, y) in the given order; returns per-batch losses and accuracies."""
+    state = state or new_optimizer_state(layers)
+    last = [l for l in layers if l["type"] == "dense"][-1]["activation"]
+    losses, accs = [], []
+    for start in range(0, x.shape[0], batch_size):
+        xb, yb = x[start:start + batch_size], y[start:start + batch_size]
+        p, caches = _forward_train(layers, xb, rng, dropout_on=True)
+        value, dz = loss_and_grad(p, yb, loss, last)
+        grads = _backward(layers, caches, dz)
+        pairs = [(l, g, s) for l, g, s in zip(layers, grads, state) if g is not None]
+        rmsprop_step([l for l, _, _ in pairs], [g for _, g, _ in pairs], [s for _, _, s in pairs], lr)
+        losses.append(value)
+        if p.shape[1] == 1:
+            accs.append(float(np.mean((p[:, 0] > 0.5) == (yb[:, 0] > 0.5))))
+        else:
+            accs.append(float(np.mean(np.argmax(p, axis=1) == np.argmax(yb, axis=1))))
+    return losses, accs, state

@@ -180,10 +180,11 @@ def _split_status(spark, root):
     return _indexed(spark, root, split)
 
 
-def _capped(split_status):
+def _capped(split_status, caps=None):
     from pyspark.sql import Window
-    quota = F.when(F.col("split") == manifests.TRAIN, F.lit(QUOTA[manifests.TRAIN])).otherwise(
-        F.lit(QUOTA[manifests.TEST]))
+    caps = caps or QUOTA
+    quota = F.when(F.col("split") == manifests.TRAIN, F.lit(caps[manifests.TRAIN])).otherwise(
+        F.lit(caps[manifests.TEST]))
     w = Window.partitionBy("split", "class_name").orderBy("file_id")
     valid = split_status.where(F.col("class_ix").isNotNull() & _valid(None))
     return valid.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= quota).drop("_n")
@@ -224,14 +225,14 @@ def image_load_report(spark: SparkSession, root: str) -> DataFrame:
         n(unknown).alias("n_unknown_class"), n(valid & ~loaded).alias("n_over_quota"))
 
 
-def prepared_samples(spark: SparkSession, root: str, size: int = SAMPLE_SIZE) -> DataFrame:
+def prepared_samples(spark: SparkSession, root: str, size: int = SAMPLE_SIZE, caps=None) -> DataFrame:
     """Kept (split, file) rows with resized pixels, class index and one-hot label.
 
     The kept set is decided on metadata; only its file bytes are fetched and
     decoded again.  The kept set is bounded by classes times quota, so the
     key side of that semi-join is broadcast after a size check.
     """
-    kept = _capped(_split_status(spark, root)).select("split", "file_id", "class_ix")
+    kept = _capped(_split_status(spark, root), caps).select("split", "file_id", "class_ix")
     ev = _events(spark, root).select("file_id", "content").dropDuplicates(["file_id"])
     wanted = ev.join(session.small_side(kept.select("file_id").distinct()), "file_id", "left_semi")
     pix = images.resize_images(images.decode_images(wanted), size, size).drop("status")
