@@ -376,3 +376,11 @@ def food_manifest_split_job(spark: SparkSession, root: str) -> DataFrame:
     """Copy the food collection into train and test folders by the manifests, once; one row per written file."""
     stored = spark.read.parquet(folders.join(split_files_folder(spark, root), "listing"))
     return stored.select("split", "file_id", "class_name", "file_name", "length", "unlisted")
+
+
+def image_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Current food files that are empty or do not decode, with the reason, beside the ingested table."""
+    from kiln.streaming import ingest
+    food_image_ingest(spark, root)
+    table = session.job_dir(spark, "food_image_table", table_path(root, "image_files"))
+    return ingest.quarantine(spark, table)
