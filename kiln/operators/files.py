@@ -8,7 +8,7 @@ later listing, then to the larger ``file_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.text import class_from_path, file_from_path
@@ -19,13 +19,16 @@ VERSION_ORDER = ("modified_at", "listed_at", "file_id")
 def current_files(events: DataFrame) -> DataFrame:
     """One row per path: the latest version, with repeated events collapsed.
 
-    One shuffle on ``path``; a path has only a handful of versions, so the
-    window partitions stay small whatever the table's size.  Identical
-    repeated events tie on every sort key and collapse to one row.
+    An aggregation on ``path`` keeping the row with the largest version
+    (``max_by``): the partial aggregate runs before the shuffle, so a path
+    with very many versions or repeats sends one row per map task across
+    the shuffle, not all of its events to one task.  Identical repeated
+    events tie on every version key, and any one of them stands for all.
     """
-    w = Window.partitionBy("path").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
-    return (events.withColumn("_version", F.row_number().over(w))
-            .where(F.col("_version") == 1).drop("_version"))
+    version = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    payload = [c for c in events.columns if c != "path"]
+    best = events.groupBy("path").agg(F.max_by(F.struct(*payload), version).alias("_current"))
+    return best.select("path", *[F.col(f"_current.{c}").alias(c) for c in payload]).select(*events.columns)
 
 
 def with_names(files: DataFrame) -> DataFrame:

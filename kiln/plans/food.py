@@ -187,7 +187,12 @@ def _capped(split_status, caps=None):
         F.lit(caps[manifests.TEST]))
     w = Window.partitionBy("split", "class_name").orderBy("file_id")
     valid = split_status.where(F.col("class_ix").isNotNull() & _valid(None))
-    return valid.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= quota).drop("_n")
+    # The literal bound lets Spark keep at most that many rows per class in
+    # each task before the shuffle (a window group limit), so a large class
+    # never reaches one task whole; the second bound is the split's quota.
+    largest = max(caps.values())
+    return (valid.withColumn("_n", F.row_number().over(w))
+            .where((F.col("_n") <= F.lit(largest)) & (F.col("_n") <= quota)).drop("_n"))
 
 
 def cap_per_class(spark: SparkSession, root: str) -> DataFrame:
@@ -265,13 +270,22 @@ def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_tail(df: DataFrame, by: str, order: str, fraction: float = 0.1) -> DataFrame:
-    """Role 'validation' for the last ``fraction`` of each group's rows in ``order``, else 'train'."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(by).orderBy(order)
-    n = F.count(F.lit(1)).over(Window.partitionBy(by))
-    keep = F.floor(n.cast("decimal(20,0)") * F.lit(1 - fraction).cast("decimal(12,8)"))
-    return df.withColumn("role", F.when(F.row_number().over(w) > keep,
-                                        F.lit("validation")).otherwise(F.lit("train")))
+    """Role 'validation' for the last ``fraction`` of each group's rows in ``order``, else 'train'.
+
+    A group can be large (a worker shard holds a share of all training rows),
+    so rows are not numbered by a window per group, which would sort each
+    group in one task.  ``global_rank`` numbers them over (group, order) with
+    a range-partitioned sort, and each group's offset, from a table with one
+    row per group, turns the global number into the position in the group.
+    ``order`` must be unique within a group.
+    """
+    from kiln.operators.ranking import global_rank
+    ranked = global_rank(df, [by, order], "_g")
+    offsets = ranked.groupBy(by).agg(F.count(F.lit(1)).alias("_size"), (F.min("_g") - 1).alias("_start"))
+    keep = F.floor(F.col("_size").cast("decimal(20,0)") * F.lit(1 - fraction).cast("decimal(12,8)"))
+    ranked = ranked.join(session.small_side(offsets), by)
+    role = F.when(F.col("_g") - F.col("_start") > keep, F.lit("validation")).otherwise(F.lit("train"))
+    return ranked.withColumn("role", role).drop("_g", "_size", "_start")
 
 
 def shard_holdout_tail(spark: SparkSession, root: str) -> DataFrame:
