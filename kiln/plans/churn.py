@@ -58,10 +58,10 @@ def churn_profile_job(spark: SparkSession, root: str) -> DataFrame:
     job's report.
     """
     raw = _train(spark, root)
-    out = session.job_dir(spark, "churn_profile", table_path(root, "churn_train"))
-    profile.schema_report(raw).write.mode("overwrite").parquet(os.path.join(out, "schema"))
-    profile.first_distinct(raw, prepare.KEY, 5).write.mode("overwrite").parquet(os.path.join(out, "preview"))
-    churn_bernoulli_sample(spark, root).write.mode("overwrite").parquet(os.path.join(out, "sample"))
+    out = session.fresh_dir(spark, "churn_profile")
+    profile.schema_report(raw).write.mode("errorifexists").parquet(os.path.join(out, "schema"))
+    profile.first_distinct(raw, prepare.KEY, 5).write.mode("errorifexists").parquet(os.path.join(out, "preview"))
+    churn_bernoulli_sample(spark, root).write.mode("errorifexists").parquet(os.path.join(out, "sample"))
     return profile.describe_columns(raw)
 
 
@@ -159,14 +159,14 @@ def churn_ingest(spark: SparkSession, root: str) -> DataFrame:
     written once; a report counts lines read, kept, quarantined and repeated.
     """
     both = _both(spark, root)
-    out = session.job_dir(spark, "churn_ingest", table_path(root, "churn_train"), table_path(root, "churn_test"))
+    out = session.fresh_dir(spark, "churn_ingest")
     accounts = prepare.distinct_accounts(both)
     tagged = accounts.withColumn("reason", F.nullif(prepare.validation_reason(accounts), F.lit("")))
-    tagged.write.mode("overwrite").parquet(os.path.join(out, "tagged"))
+    tagged.write.mode("errorifexists").parquet(os.path.join(out, "tagged"))
     stored = spark.read.parquet(os.path.join(out, "tagged"))
     counts = stored.agg(F.count(F.lit(1)).alias("n"), F.count("reason").alias("q")).first()
     lines = both.count()
-    stored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    stored.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     session.write_report(os.path.join(out, "report.json"), {
         "lines_read": lines, "accounts": counts["n"], "kept": counts["n"] - counts["q"],
         "quarantined": counts["q"], "repeated_lines": lines - counts["n"],
@@ -181,7 +181,7 @@ def churn_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     Accounts with a null feature are left out; their count is written to a report.
     """
     cleaned = prepare.clean(prepare.distinct_accounts(_both(spark, root)))
-    out = session.job_dir(spark, "churn_features", table_path(root, "churn_train"), table_path(root, "churn_test"))
+    out = session.fresh_dir(spark, "churn_features")
     n_excluded = cleaned.where(prepare.has_null_feature()).count()
     session.write_report(os.path.join(out, "report.json"), {"excluded_null_feature": n_excluded})
     kept = prepare.complete_rows(cleaned, label=None)
@@ -202,12 +202,12 @@ def churn_tree_job(spark: SparkSession, root: str) -> DataFrame:
     the hard-prediction AUC and the excluded-row count go to a report.
     """
     train_raw, test_raw = _train(spark, root), _test(spark, root)
-    out = session.job_dir(spark, "churn_tree", table_path(root, "churn_train"), table_path(root, "churn_test"))
+    out = session.fresh_dir(spark, "churn_tree")
     train, test = _model_rows(train_raw), _model_rows(test_raw)
     model = trees.fit_pipeline(train, prepare.FEATURES, prepare.LABEL, prepare.KEY, SEED, max_depth=5)
-    model.write().overwrite().save(os.path.join(out, "model"))
+    model.write().save(os.path.join(out, "model"))
     scored = trees.score_table(model, test).select(prepare.KEY, prepare.LABEL, "prediction")
-    scored.write.mode("overwrite").parquet(os.path.join(out, "predictions"))
+    scored.write.mode("errorifexists").parquet(os.path.join(out, "predictions"))
     stored = spark.read.parquet(os.path.join(out, "predictions"))
     auc = metrics.hard_auc(stored).first()
     n_all = (prepare.distinct_accounts(train_raw).count() + prepare.distinct_accounts(test_raw).count())
@@ -229,9 +229,9 @@ def churn_tree_summary(spark: SparkSession, root: str) -> DataFrame:
 def churn_cv_depth_scores(spark: SparkSession, root: str) -> DataFrame:
     """Mean 3-fold cross-validated hard AUC per maximum depth 2..7 on the training file."""
     train = _model_rows(_train(spark, root))
-    out = session.job_dir(spark, "churn_cv", table_path(root, "churn_train"))
+    out = session.fresh_dir(spark, "churn_cv")
     trees.assign_folds(train, prepare.KEY, SEED).select(prepare.KEY, "fold") \
-        .write.mode("overwrite").parquet(os.path.join(out, "folds"))
+        .write.mode("errorifexists").parquet(os.path.join(out, "folds"))
     result = trees.cross_validate(train, prepare.FEATURES, prepare.LABEL, prepare.KEY, SEED, DEPTHS)
     rows = [(d, 3, m) for d, m in zip(result.depths, result.mean_auc)]
     return spark.createDataFrame(rows, "depth int, n_folds int, mean_auc double")
@@ -240,15 +240,15 @@ def churn_cv_depth_scores(spark: SparkSession, root: str) -> DataFrame:
 def churn_depth_tuning_job(spark: SparkSession, root: str) -> DataFrame:
     """Pick depth 2..7 by 3-fold CV, refit on all training rows and score the test file."""
     train, test = _model_rows(_train(spark, root)), _model_rows(_test(spark, root))
-    out = session.job_dir(spark, "churn_tuning", table_path(root, "churn_train"), table_path(root, "churn_test"))
+    out = session.fresh_dir(spark, "churn_tuning")
     trees.assign_folds(train, prepare.KEY, SEED).select(prepare.KEY, "fold") \
-        .write.mode("overwrite").parquet(os.path.join(out, "folds"))
+        .write.mode("errorifexists").parquet(os.path.join(out, "folds"))
     result = trees.cross_validate(train, prepare.FEATURES, prepare.LABEL, prepare.KEY, SEED, DEPTHS)
-    result.model.write().overwrite().save(os.path.join(out, "model"))
+    result.model.write().save(os.path.join(out, "model"))
     scored = (trees.score_table(result.model, test)
               .select(prepare.KEY, prepare.LABEL, "prediction")
               .withColumn("best_depth", F.lit(result.best_depth)))
-    scored.write.mode("overwrite").parquet(os.path.join(out, "predictions"))
+    scored.write.mode("errorifexists").parquet(os.path.join(out, "predictions"))
     stored = spark.read.parquet(os.path.join(out, "predictions"))
     auc = metrics.hard_auc(stored).first()
     session.write_report(os.path.join(out, "report.json"), {

@@ -83,8 +83,8 @@ def sorted_class_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def manifest_parse(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed manifest entries; malformed lines are written to a quarantine."""
     lines = read_table(spark, root, "manifest_lines")
-    out = session.job_dir(spark, "manifest_parse", table_path(root, "manifest_lines"))
-    manifests.malformed_lines(lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    out = session.fresh_dir(spark, "manifest_parse")
+    manifests.malformed_lines(lines).write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     return manifests.parse_manifest(lines)
 
 
@@ -119,11 +119,10 @@ def attach_class_index(spark: SparkSession, root: str) -> DataFrame:
     """Known files with their class index; files under unknown folders go to a quarantine."""
     listing = current_listing(spark, root).select("file_id", "path", "class_name")
     joined = _indexed(spark, root, listing)
-    out = session.job_dir(spark, "attach_class_index", table_path(root, "image_files"),
-                          table_path(root, "class_list"))
+    out = session.fresh_dir(spark, "attach_class_index")
     (joined.where(F.col("class_ix").isNull()).select("file_id", "path", "class_name")
      .withColumn("reason", F.lit("unknown class folder"))
-     .write.mode("overwrite").parquet(os.path.join(out, "quarantine")))
+     .write.mode("errorifexists").parquet(os.path.join(out, "quarantine")))
     return joined.where(F.col("class_ix").isNotNull()).select("file_id", "path", "class_name", "class_ix")
 
 
@@ -247,11 +246,10 @@ def prepared_samples(spark: SparkSession, root: str, size: int = SAMPLE_SIZE, ca
 
 def food_sample_preparation(spark: SparkSession, root: str) -> DataFrame:
     """Prepared train and test samples, written with their pixels; returns their summaries."""
-    out = session.job_dir(spark, "food_samples", table_path(root, "image_files"),
-                          table_path(root, "manifest_lines"), table_path(root, "class_list"))
+    out = session.fresh_dir(spark, "food_samples")
     samples = prepared_samples(spark, root)
     (samples.select("split", "file_id", "class_ix", "label", "height", "width", "channels", "pixels", "checksum")
-     .write.mode("overwrite").partitionBy("split").parquet(os.path.join(out, "samples")))
+     .write.mode("errorifexists").partitionBy("split").parquet(os.path.join(out, "samples")))
     stored = spark.read.parquet(os.path.join(out, "samples"))
     return stored.select("split", "file_id", "class_ix", "label", "checksum")
 
@@ -321,7 +319,7 @@ def split_materialize_once(spark: SparkSession, root: str) -> DataFrame:
 
     def write(folder: str) -> None:
         (manifest_split(spark, root).select("file_id", "path", "file_name", "unlisted", "split", "class_name")
-         .write.mode("overwrite").partitionBy("split", "class_name").parquet(folder))
+         .write.mode("errorifexists").partitionBy("split", "class_name").parquet(folder))
 
     folders.materialize_once(out, write)
     stored = spark.read.schema(SPLIT_SCHEMA).parquet(out)
@@ -360,27 +358,27 @@ def split_files_folder(spark: SparkSession, root: str) -> str:
                           table_path(root, "manifest_lines"), table_path(root, "class_list"))
 
     def write(folder: str) -> None:
-        _classes(spark, root).write.mode("overwrite").parquet(folders.join(folder, "class_dictionary"))
+        _classes(spark, root).write.mode("errorifexists").parquet(folders.join(folder, "class_dictionary"))
         (manifests.malformed_lines(read_table(spark, root, "manifest_lines"))
-         .write.mode("overwrite").parquet(folders.join(folder, "malformed")))
+         .write.mode("errorifexists").parquet(folders.join(folder, "malformed")))
         listing = current_listing(spark, root)
         split = manifests.split_by_manifest(listing.select("file_id", "class_name", "file_name", "length"),
                                             _entries(spark, root))
         safe = _safe_segment("class_name") & _safe_segment("file_name")
-        split.where(~safe).write.mode("overwrite").parquet(folders.join(folder, "rejected"))
+        split.where(~safe).write.mode("errorifexists").parquet(folders.join(folder, "rejected"))
         chosen = split.where(safe)
         content = _events(spark, root).select("file_id", "content").dropDuplicates(["file_id"])
         rows = chosen.join(content, "file_id")
         written = rows.mapInPandas(
             _write_split_files(folder),
             "file_id bigint, class_name string, file_name string, length bigint, split string, unlisted boolean")
-        written.write.mode("overwrite").parquet(folders.join(folder, "listing"))
+        written.write.mode("errorifexists").parquet(folders.join(folder, "listing"))
         stored = spark.read.parquet(folders.join(folder, "listing"))
         stored.where("unlisted").select("file_id", "class_name", "file_name").distinct() \
-            .write.mode("overwrite").parquet(folders.join(folder, "leaked"))
+            .write.mode("errorifexists").parquet(folders.join(folder, "leaked"))
         (listing.join(split.select("file_id"), "file_id", "left_anti")
          .select("file_id", "class_name", "file_name")
-         .write.mode("overwrite").parquet(folders.join(folder, "dropped")))
+         .write.mode("errorifexists").parquet(folders.join(folder, "dropped")))
 
     folders.materialize_once(out, write)
     return out

@@ -62,9 +62,9 @@ def save_models(spark: SparkSession, root: str, out: str) -> None:
     w = _unique_weights(spark, root)
     (w.select("model_name", "layer_ix", "layer_name", "layer_type", "activation", "config")
      .dropDuplicates(["model_name", "layer_ix"])
-     .write.mode("overwrite").partitionBy("model_name").parquet(folders.join(out, "architecture")))
+     .write.mode("errorifexists").partitionBy("model_name").parquet(folders.join(out, "architecture")))
     (w.select("model_name", "layer_ix", "param_name", "shape", "values")
-     .write.mode("overwrite").partitionBy("model_name").parquet(folders.join(out, "weights")))
+     .write.mode("errorifexists").partitionBy("model_name").parquet(folders.join(out, "weights")))
 
 
 def load_models(spark: SparkSession, out: str) -> DataFrame:
@@ -142,7 +142,7 @@ def replica_weight_average(spark: SparkSession, root: str) -> DataFrame:
     out = session.fresh_dir(spark, "replica_merge")
     (shard_epochs(replicas.dropDuplicates(["run_id", "epoch", "layer_name", "param_name", "shard"]))
      .where(~F.col("complete")).drop("complete")
-     .write.mode("overwrite").parquet(folders.join(out, "incomplete_epochs")))
+     .write.mode("errorifexists").parquet(folders.join(out, "incomplete_epochs")))
     return merge_replicas(replicas)
 
 
@@ -243,7 +243,7 @@ def feature_folder(spark: SparkSession, root: str) -> str:
         layers = scoring.load_layers(base_rows, PET_MODEL)
         feats = scoring.score_images(pet_pixels(spark, root), layers, "features", upto="flatten")
         (feats.select("split", "class_name", "pet_id", "label", "features")
-         .write.mode("overwrite").partitionBy("split").parquet(folders.join(folder, "features")))
+         .write.mode("errorifexists").partitionBy("split").parquet(folders.join(folder, "features")))
 
     folders.materialize_once(out, write)
     return out

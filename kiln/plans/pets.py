@@ -266,9 +266,9 @@ def split_folder(spark: SparkSession, root: str) -> str:
         listing = rows.mapInPandas(
             _write_files(folder),
             "split string, class_name string, pet_id bigint, file_name string, length bigint")
-        listing.write.mode("overwrite").parquet(folders.join(folder, "listing"))
+        listing.write.mode("errorifexists").parquet(folders.join(folder, "listing"))
         (listed_selection(spark, root).where(~F.col("found")).drop("found")
-         .write.mode("overwrite").parquet(folders.join(folder, "missing")))
+         .write.mode("errorifexists").parquet(folders.join(folder, "missing")))
 
     folders.materialize_once(out, write)
     return out
@@ -310,11 +310,11 @@ def sample_folder(spark: SparkSession, root: str) -> str:
         dec = images.resize_images(images.to_rgb(dec), IMAGE_SIZE, IMAGE_SIZE)
         labels = session.small_side(class_index(pet_images(spark, root)))
         (dec.join(labels.withColumnRenamed("class_ix", "label"), "class_name", "left")
-         .write.mode("overwrite").parquet(folders.join(folder, "samples")))
+         .write.mode("errorifexists").parquet(folders.join(folder, "samples")))
         stored = spark.read.parquet(folders.join(folder, "samples"))
         (stored.groupBy("split").agg(F.count_if(F.col("status") != "ok").cast("bigint").alias("n_skipped"),
                                      F.count(F.lit(1)).cast("bigint").alias("n_files"))
-         .write.mode("overwrite").parquet(folders.join(folder, "skipped")))
+         .write.mode("errorifexists").parquet(folders.join(folder, "skipped")))
 
     folders.materialize_once(out, write)
     return out

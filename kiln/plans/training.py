@@ -156,7 +156,7 @@ def data_parallel_round(rows: DataFrame, layers: list[dict], epoch: int, run_id:
 
     copies = rows.groupBy("shard").applyInPandas(train, REPLICA_SCHEMA)
     epoch_dir = folders.join(run_dir, "replicas", f"epoch={epoch}")
-    copies.drop("epoch").write.mode("overwrite").parquet(epoch_dir)
+    copies.drop("epoch").write.mode("errorifexists").parquet(epoch_dir)
     stored = spark.read.parquet(epoch_dir).withColumn("epoch", F.lit(epoch).cast("int"))
     return merge_round(stored, layers)
 
@@ -182,7 +182,7 @@ def save_model(spark: SparkSession, layers: list[dict], model_name: str, path: s
                          None if v is None else [float(x) for x in np.asarray(v, dtype=np.float32).reshape(-1)]))
     schema = ("model_name string, layer_ix int, layer_name string, layer_type string, activation string, "
               "config string, param_name string, shape array<int>, values array<float>")
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def predict(df: DataFrame, layers: list[dict], kind: str, out_col: str = "probs") -> DataFrame:
@@ -328,7 +328,7 @@ def food_training_resume(spark: SparkSession, root: str) -> DataFrame:
     epochs = models.shard_epochs(replicas.dropDuplicates(["run_id", "epoch", "layer_name", "param_name", "shard"]))
     last = epochs.where("complete").agg(F.max("epoch")).first()[0] or 0
     run_dir = session.fresh_dir(spark, "food_resume")
-    (epochs.where(~F.col("complete")).write.mode("overwrite").parquet(folders.join(run_dir, "discarded_epochs")))
+    (epochs.where(~F.col("complete")).write.mode("errorifexists").parquet(folders.join(run_dir, "discarded_epochs")))
     template = fresh_layers(FOOD_ARCHITECTURE)
     if last:
         merged = models.merge_replicas(replicas.where(F.col("epoch") == last)).collect()
@@ -359,10 +359,10 @@ def head_folder(spark: SparkSession, root: str) -> str:
         layers, history = fit(train, fresh_layers(HEAD_ARCHITECTURE), range(1, HEAD_EPOCHS + 1), "pet_dense_head",
                               folder, kind="features", loss="binary", batch_size=HEAD_BATCH, lr=HEAD_LR,
                               validation=val)
-        _history_df(spark, history).write.mode("overwrite").parquet(folders.join(folder, "history"))
+        _history_df(spark, history).write.mode("errorifexists").parquet(folders.join(folder, "history"))
         scored = predict(val, layers, "features")
         (scored.select("class_name", "pet_id", "label", F.element_at("probs", 1).cast("double").alias("probability"))
-         .write.mode("overwrite").parquet(folders.join(folder, "validation_scores")))
+         .write.mode("errorifexists").parquet(folders.join(folder, "validation_scores")))
 
     folders.materialize_once(out, write)
     return out

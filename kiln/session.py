@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import posixpath
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,26 +47,28 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     is what lets restartable jobs find their own complete output.
     """
     digest = hashlib.sha1("\0".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "kiln", job, digest)
+    return posixpath.join(checkpoint_root(spark), "kiln", job, digest)
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty output folder for one run of ``job``."""
-    parent = os.path.join(checkpoint_root(spark), "kiln", job)
-    os.makedirs(parent, exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=parent)
+    """A new output folder name for one run of ``job``; nothing is written there yet.
+
+    Every run writes under its own name, so no run replaces another's output.
+    """
+    return posixpath.join(checkpoint_root(spark), "kiln", job, f"run-{uuid.uuid4().hex}")
 
 
 def write_report(path: str, report: dict) -> None:
     """Write a small JSON report (counts, metrics) next to a job's output."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(report, fh, indent=2, sort_keys=True, default=str)
+    from kiln.sources.folders import write_bytes
+    write_bytes(path, json.dumps(report, indent=2, sort_keys=True, default=str).encode("utf-8"))
 
 
 def read_report(path: str) -> dict:
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
+    from kiln.sources.folders import resolve
+    filesystem, inner = resolve(path)
+    with filesystem.open_input_stream(inner) as fh:
+        return json.loads(fh.read().decode("utf-8"))
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
