@@ -321,9 +321,9 @@ PLANNED_EPOCHS = 5
 def food_training_resume(spark: SparkSession, root: str) -> DataFrame:
     """Resume the stopped run from its last complete merged epoch and run the remaining planned epochs."""
     replicas = read_table(spark, root, "replica_weights")
-    runs = replicas.select("run_id").distinct().collect()
+    runs = replicas.select("run_id").distinct().limit(2).collect()
     if len(runs) != 1:
-        raise ValueError(f"expected the replica table to hold one run, found {len(runs)}")
+        raise ValueError("expected the replica table to hold exactly one run")
     run_id = runs[0].run_id
     epochs = models.shard_epochs(replicas.dropDuplicates(["run_id", "epoch", "layer_name", "param_name", "shard"]))
     last = epochs.where("complete").agg(F.max("epoch")).first()[0] or 0
