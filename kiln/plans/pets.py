@@ -336,6 +336,17 @@ def skipped_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folders.join(sample_folder(spark, root), "skipped"))
 
 
+def missing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Wanted files that no archive holds, one row each, with the split path the file would have had.
+
+    The split job records these while it writes the folders, so the report
+    always matches the folders on disk and a rerun reads it back unchanged.
+    """
+    gone = spark.read.parquet(folders.join(split_folder(spark, root), "missing"))
+    return gone.select("split", "class_name", "pet_id",
+                       target_path(F.col("split"), F.col("class_name"), F.col("pet_id")).alias("target_path"))
+
+
 # ------------------------------------------------------------ augmentation
 
 def train_samples(spark: SparkSession, root: str) -> DataFrame:

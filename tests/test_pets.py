@@ -125,6 +125,16 @@ def test_listed_selection(spark, tables):
             assert got[(c, i)] == (split_for(i), f"PetImages/{folder}/{i}.jpg" in names)
 
 
+def test_missing_files(spark, tables):
+    names = {m[1] for m in brute_members(tables)}
+    folder = {"train": "trainS", "test": "testS", "validation": "valS"}
+    prefix = {"cats": "cat", "dogs": "dog"}
+    want = sorted((split_for(i), c, i, f"{folder[split_for(i)]}/{c}/{prefix[c]}.{i}.jpg")
+                  for c, d in (("cats", "Cat"), ("dogs", "Dog")) for i in range(1000, 4000)
+                  if f"PetImages/{d}/{i}.jpg" not in names)
+    assert sorted(tuple(r) for r in pets.missing_files(spark, tables).collect()) == want
+
+
 def test_split_job_copies_bytes_unchanged_and_reruns(spark, tables):
     imgs = brute_images(tables)
     rows = pets.pet_archive_split_job(spark, tables).collect()
