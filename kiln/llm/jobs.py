@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import copies, credentials, languages, quality
+from kiln.llm import copies, credentials, languages, packing, quality, token_store
 from kiln.llm.common import documents, in_fold
+from kiln.llm.tokens import tokenizer_file
 from kiln.sources.tables import read_table
 
 
@@ -34,3 +35,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return (quality.score_quality(docs, model)
             .withColumn("held_out", in_fold("doc_id", 5, 0))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to a binary store, and check them as read back."""
+    store = token_store.write_store(documents(spark, root), tokenizer_file())
+    return token_store.with_checksum(token_store.read_store(spark, store))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into training sequences of 2048 tokens."""
+    return packing.pack(documents(spark, root), tokenizer_file())
