@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import copies, credentials, languages, packing, quality, token_store
+from kiln.llm import copies, credentials, languages, ngram_model, packing, quality, token_store
 from kiln.llm.common import documents, in_fold
 from kiln.llm.tokens import tokenizer_file
 from kiln.sources.tables import read_table
@@ -46,3 +46,10 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return packing.pack(documents(spark, root), tokenizer_file())
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under an n-gram model of the folds not held out."""
+    docs = documents(spark, root)
+    model = ngram_model.fit_ngrams(docs.where(~in_fold("doc_id", 7, 2)))
+    return ngram_model.score_texts(docs, model).withColumn("held_out", in_fold("doc_id", 7, 2))
