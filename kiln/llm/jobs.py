@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import copies, credentials, languages, ngram_model, packing, quality, token_store
+from kiln.llm import copies, credentials, languages, ngram_model, packing, quality, similar_texts, token_store
 from kiln.llm.common import documents, in_fold
 from kiln.llm.tokens import tokenizer_file
 from kiln.sources.tables import read_table
@@ -53,3 +53,8 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     model = ngram_model.fit_ngrams(docs.where(~in_fold("doc_id", 7, 2)))
     return ngram_model.score_texts(docs, model).withColumn("held_out", in_fold("doc_id", 7, 2))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word sequences."""
+    return similar_texts.similar_groups(documents(spark, root), size=4, percent=85)
