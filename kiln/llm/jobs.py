@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import copies, credentials, languages, ngram_model, packing, quality, similar_texts, token_store
-from kiln.llm.common import documents, in_fold
+from kiln.llm import copies, credentials, languages, mixing, near_vectors, ngram_model, packing, quality, similar_texts, token_store
+from kiln.llm.common import documents, in_fold, written
 from kiln.llm.tokens import tokenizer_file
 from kiln.sources.tables import read_table
 
@@ -58,3 +58,14 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word sequences."""
     return similar_texts.similar_groups(documents(spark, root), size=4, percent=85)
+
+
+def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to draw so that sources, languages and topics meet softened shares of tokens."""
+    measured = written(mixing.measure(documents(spark, root)), "mix-measures")
+    return mixing.draw(measured, mixing.fit_mix(measured))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return near_vectors.near_duplicates(read_table(spark, root, "embeddings"))
