@@ -33,9 +33,12 @@ RANGE_BITS = 20  # word statistics lie in files of 2^20 ids
 
 @functools.lru_cache(maxsize=4096)
 def _mapped(uri: str, dtype: str) -> np.ndarray:
-    """Map a file of numbers; one on remote storage is copied to an unnamed local file first."""
+    """Map a file of numbers; one on remote storage is copied to an unnamed local file first.
+
+    A part of the model without entries has no file and maps as an empty array.
+    """
     filesystem, path = resolve(uri)
-    if filesystem.get_file_info(path).size == 0:
+    if not filesystem.get_file_info(path).size:
         return np.zeros(0, dtype)
     if isinstance(filesystem, pafs.LocalFileSystem):
         return np.memmap(path, dtype, mode="r")
@@ -202,8 +205,6 @@ def _count_words(texts: DataFrame, model: NgramModel) -> None:
               .groupBy("part").applyInPandas(merge, "part bigint, words bigint, tokens bigint").collect())
     sizes = np.zeros(1 << model.hash_bits, np.int64)
     sizes[[r.part for r in totals]] = [r.words for r in totals]
-    for part in np.flatnonzero(sizes == 0):
-        write_bytes(f"{folder}/words-{part}", b"")
     model.starts = (np.cumsum(sizes) - sizes).tolist()
     model.n_words, model.n_tokens = int(sizes.sum()), sum(r.tokens for r in totals)
     if model.n_words >= 1 << 32:
