@@ -7,8 +7,8 @@ matched between groups; groups that share one are expanded into their distinct
 sets, and only set pairs that pass cheap bounds are compared exactly, on the texts.
 
 A family of thousands of near copies would still give millions of pairs.  A first
-pass therefore compares only neighbours in each n-gram's list and joins what is
-similar.  The second pass compares every remaining pair of sets that are not yet
+pass therefore compares each n-gram's sets with a few of them only and joins what
+is similar.  The second pass compares every remaining pair of sets that are not yet
 connected, so no component is missed and connected families cost nothing more.
 """
 
@@ -27,7 +27,9 @@ from kiln.llm.common import text_slices, written
 from kiln.llm.components import components
 from kiln.llm.words import mixed, word_hashes
 
-ORDER_BITS = 22  # size of the frequency table that orders n-grams: one byte for each of 2^22 hash ranges
+ORDER_BITS = 24  # size of the frequency table that orders n-grams: one byte for each of 2^24 hash ranges
+SIEVE = 1 << 20  # hash places by which the scan drops most texts that no list names
+PARTNERS = 12  # how many others a set of a large family meets in the first pass
 _CHUNK = 1 << 16
 _FAMILY = 8  # 64-bit words of a set's parity signature
 _SIGNS = [f"s{i}" for i in range(_FAMILY)]
@@ -51,15 +53,23 @@ def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
+def _places(held: list[np.ndarray]) -> np.ndarray:
+    at = (np.concatenate(held) >> np.uint64(64 - ORDER_BITS)).astype(np.int64)
+    return np.bincount(at, minlength=1 << ORDER_BITS).astype("<u4")
+
+
 def _frequency(docs: DataFrame, size: int) -> np.ndarray:
     """The order of magnitude of how many documents hold an n-gram of each hash range."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << ORDER_BITS, np.int64)
+        total, held = np.zeros(1 << ORDER_BITS, "<u4"), [np.zeros(0, np.uint64)]
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                held = np.concatenate([*ngram_sets(texts, size), np.zeros(0, np.uint64)])
-                total += np.bincount((held >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(total))
-        chunks = total.astype("<u4").reshape(-1, _CHUNK)
+                held += ngram_sets(texts, size)
+                if sum(map(len, held)) > 2_000_000:
+                    total += _places(held)
+                    held = held[:1]
+        total += _places(held)
+        chunks = total.reshape(-1, _CHUNK)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int64()),
                                           pa.array([zstandard.compress(c.tobytes(), 1) for c in chunks], pa.binary())],
                                          names=["chunk", "counts"])
@@ -188,32 +198,37 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # Sets that differ within one group meet under the group's own number.
     within = classes.groupBy("group").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     met = shared.unionByName(within.select(F.col("group").alias("gram"), "group"))
-    lists = written(met.join(classes.select("own", "group"), "group").select("gram", "own"), "ngram-lists")
+    sides = met.join(classes.select("own", "group", "n", *_SIGNS), "group").select("gram", "own", "n", *_SIGNS)
+    x, y = sides.alias("x"), sides.alias("y")
+    lists = written(x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.own") != F.col("y.own"))
+                           & _may_link("x", "y", percent), "left_semi"), "ngram-lists")
 
     wanted = lists.select("own").distinct().join(classes.select("own", "first"), "own")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("first")).dropDuplicates(["own"])
+    # At most SIEVE short rows, so this broadcast is safe; it spares most texts the exact join's shuffle.
+    places = wanted.select(F.pmod(F.xxhash64("first"), F.lit(SIEVE)).alias("place")).distinct()
+    texts = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE)).alias("place"))
+             .join(F.broadcast(places), "place", "left_semi").drop("place"))
+    texts = texts.join(wanted, F.col("doc_id") == F.col("first")).dropDuplicates(["own"])
     texts = written(texts.select("own", "text"), "ngram-texts")
 
-    # Neighbours by hash order in short stretches of each list: at most one pair for each entry.
-    stretch = lists.withColumn("stretch", F.shiftrightunsigned("own", 58))
-    heads = stretch.groupBy("gram", "stretch").agg(F.min("own").alias("head"))
-    first_of = lists.groupBy("gram").agg(F.min("own").alias("a"))
-    pairs = (stretch.join(heads, ["gram", "stretch"]).select(F.col("head").alias("a"), F.col("own").alias("b"))
-             .unionByName(heads.join(first_of, "gram").select("a", F.col("head").alias("b")))
-             .where("a != b").distinct())
-    sides = classes.select("own", "n", *_SIGNS)
-    pairs = (pairs.join(sides.select(F.col("own").alias("a"), F.struct("n", *_SIGNS).alias("x")), "a")
-             .join(sides.select(F.col("own").alias("b"), F.struct("n", *_SIGNS).alias("y")), "b")
-             .where(_may_link("x", "y", percent)).select("a", "b"))
+    # Each list picks heads of its own, and a set in few lists meets more of them, so all sets have several partners.
+    picked = [F.min_by(F.struct("own", "n", *_SIGNS), F.xxhash64("gram", "own", F.lit(k))) for k in range(PARTNERS)]
+    heads = lists.groupBy("gram").agg(F.array_distinct(F.array(*picked)).alias("heads"))
+    places = lists.groupBy("own").agg(F.ceil(PARTNERS / F.count(F.lit(1))).cast("int").alias("share"))
+    pairs = (lists.join(places, "own").join(heads, "gram")
+             .select(F.struct("own", "n", *_SIGNS).alias("y"), F.explode(F.slice("heads", 1, F.col("share"))).alias("x"))
+             .where((F.col("x.own") != F.col("y.own")) & _may_link("x", "y", percent))
+             .select(F.least("x.own", "y.own").alias("a"), F.greatest("x.own", "y.own").alias("b")).distinct())
+    pairs = written(pairs, "ngram-pairs")
     links = _verified(pairs, texts, size, percent)
 
     # All pairs not yet connected: one of the two is outside the component that most of the list belongs to.
     known = components(links)
-    placed = lists.join(known, lists["own"] == known["node"], "left").select(
-        "gram", "own", F.coalesce("component", "own").alias("component"))
+    placed = lists.join(known, lists["own"] == known["node"], "left").drop("node").withColumn(
+        "component", F.coalesce("component", "own"))
     most = (placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
             .groupBy("gram").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count(F.lit(1)).alias("parts")))
-    loose = written(placed.join(most.where("parts > 1"), "gram").join(sides, "own"), "loose-lists")
+    loose = written(placed.join(most.where("parts > 1"), "gram"), "loose-lists")
     x, y = loose.where("component != main").alias("x"), loose.alias("y")
     rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.own") < F.col("y.own")))
