@@ -32,7 +32,7 @@ _BLOCKS = "part int, first bigint, doc_ids array<bigint>, n_tokens array<bigint>
 
 def _squeezed(ids: np.ndarray) -> bytes:
     narrow = ids.max(initial=0) < 1 << 16
-    return bytes([2 if narrow else 4]) + zstandard.compress(ids.astype("<u2" if narrow else "<u4").tobytes(), 3)
+    return bytes([2 if narrow else 4]) + zstandard.compress(ids.astype("<u2" if narrow else "<u4").tobytes(), 1)
 
 
 def _opened(data: bytes) -> np.ndarray:

@@ -9,7 +9,8 @@ import os
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 WORD_FILE = "word_bpe_49k.json"
-KNOWN_WORDS = 400_000  # words a worker remembers, about 100 MB
+KNOWN_WORDS = 600_000  # words a worker remembers, about 120 MB
+PUNCTUATION = ",.;:!?"
 
 
 def tokenizer_file(folder: str | None = None, name: str = WORD_FILE) -> str:
@@ -20,8 +21,9 @@ def tokenizer_file(folder: str | None = None, name: str = WORD_FILE) -> str:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words already met.
 
-    It gives the same ids as encoding the whole text for tokenizers that drop
-    white space and never join across it, as the word-end BPE file does.
+    It gives the same ids as encoding the whole text for tokenizers that, as the
+    word-end BPE file does, lower-case, drop white space, and split letters from
+    other characters.
     """
 
     def __init__(self, path: str):
@@ -29,18 +31,39 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self.seen = bytearray(1 << 23)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers in native order."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: array.array("I", e.ids).tobytes() for w, e in zip(new, coded, strict=True)}
-        if len(self.known) + len(fresh) <= KNOWN_WORDS:
-            self.known.update(fresh)
-            return [b"".join(map(self.known.__getitem__, w)) for w in words]
-        known = self.known
-        return [b"".join([known[x] if x in known else fresh[x] for x in w]) for w in words]
+        fresh = self._new_words(set().union(*words).difference(self.known))
+        self.known.update(fresh)
+        coded = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        # Most words never come again, so one is remembered only from its second time on.
+        for word in fresh:
+            place = hash(word) & len(self.seen) - 1
+            if word and (not self.seen[place] or len(self.known) > KNOWN_WORDS):
+                self.seen[place] = 1
+                del self.known[word]
+        return coded
+
+    def _new_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words not met before; punctuation after letters is a token run of its own."""
+        parts = {}
+        for word in words:
+            letters = word.rstrip(PUNCTUATION)
+            parts[word] = (letters.lower() if letters.isascii() else letters, word[len(letters):]) if letters.isalpha() else (word, "")
+        found, whole = {"": b""}, []
+        for part in {p for pair in parts.values() for p in pair}:
+            if part in self.known:
+                found[part] = self.known[part]
+            elif part.isascii() and part.isalpha():
+                found[part] = array.array("I", [t.id for t in self.tokenizer.model.tokenize(part)]).tobytes()
+            else:
+                whole.append(part)
+        coded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+        found.update((w, array.array("I", e.ids).tobytes()) for w, e in zip(whole, coded, strict=True))
+        return found | {word: found[letters] + found[rest] for word, (letters, rest) in parts.items()}
 
 
 @functools.lru_cache(maxsize=2)
