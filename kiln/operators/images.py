@@ -30,8 +30,6 @@ IMAGE_FIELDS = [
     StructField("pixels", BinaryType()),
 ]
 
-RESCALE = np.float32(1.0 / 255.0)
-
 
 def _schema_without(df: DataFrame, drop: set[str], extra: list[StructField]) -> StructType:
     kept = [f for f in df.schema.fields if f.name not in drop and f.name not in {e.name for e in extra}]
@@ -197,8 +195,8 @@ def range_preview(df: DataFrame) -> DataFrame:
         for pdf in batches:
             sums, zeros = [], []
             for buf in pdf["pixels"]:
-                t = np.frombuffer(buf, dtype=np.uint8).astype(np.float32) * RESCALE
-                out = px.range_scale(t)
+                # The factor 1/255 cancels out of the stretch, and whole numbers keep it exact.
+                out = px.range_scale(np.frombuffer(buf, dtype=np.uint8))
                 sums.append(px.checksum(out)); zeros.append(int((out == 0).sum()))
             pdf = pdf.drop(columns=["pixels", "checksum"], errors="ignore")
             pdf["checksum"] = sums

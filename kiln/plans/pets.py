@@ -81,7 +81,7 @@ def with_pet_fields(df: DataFrame, name: str = "member") -> DataFrame:
     """Add class_name and pet_id (null unless the name is a pet image)."""
     is_pet = F.col(name).rlike(PET_MEMBER)
     return (df.withColumn("class_name", F.when(is_pet, _folder_to_class(F.regexp_extract(name, PET_MEMBER, 1))))
-            .withColumn("pet_id", F.when(is_pet, F.regexp_extract(name, PET_MEMBER, 2).cast("bigint"))))
+            .withColumn("pet_id", F.when(is_pet, F.regexp_extract(name, PET_MEMBER, 2).try_cast("bigint"))))
 
 
 def pet_images(spark: SparkSession, root: str) -> DataFrame:

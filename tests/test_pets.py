@@ -14,6 +14,7 @@ import pytest
 
 from kiln.functions import pixels as px
 from kiln.functions import png
+from kiln.operators import images
 from kiln.plans import pets
 
 PET = re.compile(r"^PetImages/(Cat|Dog)/([0-9]+)\.jpg$")
@@ -298,3 +299,9 @@ def test_exact_sample_size_and_repeatable(spark, small_tables):
         b = pets.exact_sample(base.repartition(5), ["class_name", "pet_id"], k).collect()
         assert len(a) == min(k, n)
         assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_preview_is_exact_for_every_level(spark):
+    levels = list(range(52))
+    row = images.range_preview(spark.createDataFrame([(1, bytearray(levels))], "pet_id bigint, pixels binary")).first()
+    assert row.checksum == px.checksum(np.array([255 * v // 51 for v in levels])) and row.n_zero == 1
