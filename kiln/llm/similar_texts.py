@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.common import text_slices, written
@@ -201,24 +201,27 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sides = met.join(classes.select("own", "group", "n", *_SIGNS), "group").select("gram", "own", "n", *_SIGNS)
     x, y = sides.alias("x"), sides.alias("y")
     lists = written(x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.own") != F.col("y.own"))
-                           & _may_link("x", "y", percent), "left_semi"), "ngram-lists")
+                           & _may_link("x", "y", percent), "left_semi").select("gram", "own"), "ngram-lists")
 
-    wanted = lists.select("own").distinct().join(classes.select("own", "first"), "own")
+    # Signatures are stored once for each set that some list names, not in every list.
+    wanted = written(classes.drop("group").join(lists.select("own").distinct(), "own", "left_semi"), "ngram-wanted")
     # At most SIEVE short rows, so this broadcast is safe; it spares most texts the exact join's shuffle.
     places = wanted.select(F.pmod(F.xxhash64("first"), F.lit(SIEVE)).alias("place")).distinct()
     texts = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE)).alias("place"))
              .join(F.broadcast(places), "place", "left_semi").drop("place"))
-    texts = texts.join(wanted, F.col("doc_id") == F.col("first")).dropDuplicates(["own"])
+    texts = texts.join(wanted.select("own", "first"), F.col("doc_id") == F.col("first")).dropDuplicates(["own"])
     texts = written(texts.select("own", "text"), "ngram-texts")
 
     # Each list picks heads of its own, and a set in few lists meets more of them, so all sets have several partners.
-    picked = [F.min_by(F.struct("own", "n", *_SIGNS), F.xxhash64("gram", "own", F.lit(k))) for k in range(PARTNERS)]
-    heads = lists.groupBy("gram").agg(F.array_distinct(F.array(*picked)).alias("heads"))
+    in_list = Window.partitionBy("gram").orderBy(F.xxhash64("gram", "own"), "own")
+    heads = (lists.withColumn("rank", F.row_number().over(in_list)).where(F.col("rank") <= PARTNERS)
+             .select("gram", "rank", F.col("own").alias("head")))
     places = lists.groupBy("own").agg(F.ceil(PARTNERS / F.count(F.lit(1))).cast("int").alias("share"))
-    pairs = (lists.join(places, "own").join(heads, "gram")
-             .select(F.struct("own", "n", *_SIGNS).alias("y"), F.explode(F.slice("heads", 1, F.col("share"))).alias("x"))
-             .where((F.col("x.own") != F.col("y.own")) & _may_link("x", "y", percent))
-             .select(F.least("x.own", "y.own").alias("a"), F.greatest("x.own", "y.own").alias("b")).distinct())
+    pairs = (lists.join(places, "own").join(heads, "gram").where("rank <= share and own != head")
+             .select(F.least("own", "head").alias("a"), F.greatest("own", "head").alias("b")).distinct())
+    x, y = wanted.alias("x"), wanted.alias("y")
+    pairs = (pairs.join(x, F.col("a") == F.col("x.own")).join(y, F.col("b") == F.col("y.own"))
+             .where(_may_link("x", "y", percent)).select("a", "b"))
     pairs = written(pairs, "ngram-pairs")
     links = _verified(pairs, texts, size, percent)
 
@@ -228,7 +231,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         "component", F.coalesce("component", "own"))
     most = (placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
             .groupBy("gram").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count(F.lit(1)).alias("parts")))
-    loose = written(placed.join(most.where("parts > 1"), "gram"), "loose-lists")
+    loose = written(placed.join(most.where("parts > 1"), "gram").join(wanted.drop("first"), "own"), "loose-lists")
     x, y = loose.where("component != main").alias("x"), loose.alias("y")
     rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.own") < F.col("y.own")))
