@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import json
 
+import itertools
+
 import numpy as np
 
 
@@ -247,13 +249,17 @@ def new_optimizer_state(layers: list[dict]) -> list[dict | None]:
 
 
 def train_batches(layers: list[dict], x: np.ndarray, y: np.ndarray, batch_size: int, lr: float, loss: str,
-                  rng: np.random.Generator, state=None):
-    """RMSprop over consecutive batches of (x, y) in the given order; returns per-batch losses and accuracies."""
+                  rng: np.random.Generator, state=None, steps: np.ndarray | None = None):
+    """RMSprop over consecutive batches of (x, y) in the given order; returns per-batch losses and accuracies.
+
+    With ``steps``, each run of rows of one step is a batch, whatever its size.
+    """
     state = state or new_optimizer_state(layers)
     last = [l for l in layers if l["type"] == "dense"][-1]["activation"]
     losses, accs = [], []
-    for start in range(0, x.shape[0], batch_size):
-        xb, yb = x[start:start + batch_size], y[start:start + batch_size]
+    cuts = range(batch_size, x.shape[0], batch_size) if steps is None else np.flatnonzero(np.diff(steps)) + 1
+    for start, end in itertools.pairwise([0, *cuts, x.shape[0]]):
+        xb, yb = x[start:end], y[start:end]
         p, caches = _forward_train(layers, xb, rng, dropout_on=True)
         value, dz = loss_and_grad(p, yb, loss, last)
         grads = _backward(layers, caches, dz)

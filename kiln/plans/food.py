@@ -328,17 +328,16 @@ def split_materialize_once(spark: SparkSession, root: str) -> DataFrame:
 
 def _safe_segment(col):
     c = F.col(col)
-    return (c.isNotNull() & (F.length(c) > 0) & ~c.isin(".", "..") & ~c.contains("/") & ~c.contains("\\")
-            & (F.octet_length(c) <= folders.MAX_NAME_BYTES))
+    return (c.isNotNull() & (F.length(c) > 0) & ~c.isin(".", "..") & ~c.contains("/") & ~c.contains("\\"))
 
 
 def _write_split_files(out: str):
     def run(batches):
         import pandas as pd
-        from kiln.sources.folders import join, write_bytes
+        from kiln.sources.folders import join, stored_name, write_bytes
         for pdf in batches:
             for split, cls, name, body in zip(pdf["split"], pdf["class_name"], pdf["file_name"], pdf["content"]):
-                write_bytes(join(out, "files", split, cls, name), bytes(body) if body is not None else b"")
+                write_bytes(join(out, "files", split, stored_name(cls), stored_name(name)), bytes(body) if body is not None else b"")
             yield pdf.drop(columns=["content"])
     return run
 
@@ -350,9 +349,10 @@ def split_files_folder(spark: SparkSession, root: str) -> str:
     in and written by the executors.  ``listing`` holds one row per written
     file; ``leaked`` the files listed in neither manifest (written to both
     splits), ``dropped`` those listed in both (written to neither) and
-    ``rejected`` names that would leave their folder or exceed the longest
-    file name a file system accepts; ``malformed`` the
-    manifest lines that do not parse.  The completion mark is written last.
+    ``rejected`` names that would leave their folder; ``malformed`` the
+    manifest lines that do not parse.  A name too long for a file system is
+    stored under its hash (``folders.stored_name``) and listed in full.  The
+    completion mark is written last.
     """
     out = session.job_dir(spark, "food_split_files", table_path(root, "image_files"),
                           table_path(root, "manifest_lines"), table_path(root, "class_list"))

@@ -312,8 +312,12 @@ def sample_folder(spark: SparkSession, root: str) -> str:
         (dec.join(labels.withColumnRenamed("class_ix", "label"), "class_name", "left")
          .write.mode("errorifexists").parquet(folders.join(folder, "samples")))
         stored = spark.read.parquet(folders.join(folder, "samples"))
-        (stored.groupBy("split").agg(F.count_if(F.col("status") != "ok").cast("bigint").alias("n_skipped"),
-                                     F.count(F.lit(1)).cast("bigint").alias("n_files"))
+        # Spark's file source leaves out files without bytes, so the copied files are counted in the listing.
+        copied = (spark.read.parquet(folders.join(split_out, "listing"))
+                  .groupBy("split").agg(F.count(F.lit(1)).alias("n_files")))
+        decoded = stored.where(F.col("status") == "ok").groupBy("split").agg(F.count(F.lit(1)).alias("n_ok"))
+        (copied.join(decoded, "split", "left")
+         .select("split", (F.col("n_files") - F.coalesce("n_ok", F.lit(0))).alias("n_skipped"), "n_files")
          .write.mode("errorifexists").parquet(folders.join(folder, "skipped")))
 
     folders.materialize_once(out, write)

@@ -128,6 +128,7 @@ def data_parallel_round(rows: DataFrame, layers: list[dict], epoch: int, run_id:
                         kind: str, loss: str, batch_size: int, lr: float, seed: int = SEED):
     """One synchronous epoch over ``rows`` (columns: shard, order_key, target and pixels or features).
 
+    Rows are cut into batches of ``batch_size``, or by their ``step`` where that column is there.
     Writes the shard copies to ``run_dir/replicas/epoch=<epoch>``, merges
     them and returns (merged layers, n_rows, mean batch loss, mean batch accuracy).
     """
@@ -148,8 +149,9 @@ def data_parallel_round(rows: DataFrame, layers: list[dict], epoch: int, run_id:
                 if p in l:
                     l[p] = np.array(l[p], dtype=np.float64)
         rng = np.random.default_rng([seed, epoch, shard])
+        steps = pdf["step"].to_numpy() if "step" in pdf else None
         losses, accs, _ = network.train_batches(net, _inputs(pdf, kind), _targets(pdf, n_out), batch_size, lr,
-                                                loss, rng)
+                                                loss, rng, steps=steps)
         out = [(run_id, epoch, shard, len(pdf), name, p, written_at, v.astype(np.float32).reshape(-1),
                 float(np.sum(losses)), float(np.sum(accs)), len(losses)) for name, p, v in tensors(net)]
         return pd.DataFrame(out, columns=REPLICA_SCHEMA.names)

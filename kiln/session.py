@@ -40,13 +40,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _files_of(spark: SparkSession, path: str) -> list[str]:
+    """Address, size and modification time of every file under ``path``, on any file system Spark reads."""
+    sc = spark.sparkContext
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(where, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable output folder for ``job`` over the given input paths.
+    """A stable output folder for ``job`` over the files at the given input paths.
 
-    The same job over the same inputs always maps to the same folder, which
-    is what lets restartable jobs find their own complete output.
+    The same job over unchanged files always maps to the same folder, which is
+    what lets restartable jobs find their own complete output.  Changed files
+    map to a new folder, so no job reads back what it made from older data.
     """
-    digest = hashlib.sha1("\0".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:16]
+    files = "\0".join("\n".join(_files_of(spark, p)) for p in inputs)
+    digest = hashlib.sha1(files.encode()).hexdigest()[:16]
     return posixpath.join(checkpoint_root(spark), "kiln", job, digest)
 
 

@@ -13,6 +13,7 @@ since that is the trace of an interrupted run.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -34,6 +35,12 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
 MAX_NAME_BYTES = 255
 
 
+def stored_name(name: str) -> str:
+    """The name a file or folder is stored under: its own, or its SHA-256 where that is too long."""
+    data = name.encode()
+    return name if len(data) <= MAX_NAME_BYTES else hashlib.sha256(data).hexdigest()
+
+
 def join(uri: str, *parts: str) -> str:
     return posixpath.join(uri, *parts)
 

@@ -94,11 +94,11 @@ def test_manifest_split_job_writes_bytes(spark, tables):
     out = food.split_files_folder(spark, tables)
     rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
     for r in rejected:
-        assert len(r.file_name.encode()) > 255 or r.file_name in (".", "..") or r.class_name in (".", "..")
+        assert r.file_name in (".", "..") or r.class_name in (".", "..")
     written = {(r.split, r.file_id): r.unlisted for r in rows}
     assert written.keys().isdisjoint((r.split, r.file_id) for r in rejected)
     assert {**written, **{(r.split, r.file_id): r.unlisted for r in rejected}} == split
     current = {r["file_id"]: r for r in brute_current(tables).values()}
     for r in rows:
-        with open(os.path.join(out, "files", r.split, r.class_name, r.file_name), "rb") as fh:
+        with open(os.path.join(out, "files", r.split, *map(folders.stored_name, (r.class_name, r.file_name))), "rb") as fh:
             assert fh.read() == current[r.file_id]["content"]
