@@ -237,7 +237,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.own") < F.col("y.own")))
                    & _may_link("x", "y", percent))
             .select(F.least("x.own", "y.own").alias("a"), F.greatest("x.own", "y.own").alias("b")).distinct())
-    links = links.unionByName(_verified(rest.join(pairs, ["a", "b"], "left_anti"), texts, size, percent))
+    rest = written(rest.join(pairs, ["a", "b"], "left_anti"), "loose-pairs")
+    links = links.unionByName(_verified(rest, texts, size, percent))
 
     named = classes.select("own", "first")
     ends = (links.join(named.toDF("a", "u"), "a").join(named.toDF("b", "v"), "b").select("u", "v"))
