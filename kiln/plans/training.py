@@ -41,9 +41,12 @@ SEED = 42
 SHARD_ROWS = 20_000
 MIN_SHARDS = 4
 
+# Training and scoring both feed networks pixel values from 0 to 1.
+PIXEL_SCALE = 1.0 / 255.0
+
 # The food network: two 3x3 'same' convolutions with 2x2 pooling, then two dense layers.
 FOOD_ARCHITECTURE = [
-    {"name": "input", "type": "input", "activation": None, "config": {"shape": [32, 32, 3]}},
+    {"name": "input", "type": "input", "activation": None, "config": {"shape": [32, 32, 3], "rescale": PIXEL_SCALE}},
     {"name": "conv2d_1", "type": "conv2d", "activation": "relu", "config": {"filters": 4, "kernel": [3, 3]}},
     {"name": "max_pool_1", "type": "max_pool", "activation": None, "config": {"pool": [2, 2]}},
     {"name": "conv2d_2", "type": "conv2d", "activation": "relu", "config": {"filters": 8, "kernel": [3, 3]}},
@@ -69,7 +72,6 @@ HEAD_ARCHITECTURE = [
 ]
 
 NETWORK_INPUT = 32
-PIXEL_SCALE = 1.0 / 255.0
 
 REPLICA_SCHEMA = StructType([
     StructField("run_id", StringType()), StructField("epoch", IntegerType()), StructField("shard", IntegerType()),

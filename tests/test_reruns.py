@@ -8,7 +8,8 @@ import numpy as np
 
 from kiln import session
 from kiln.functions import network
-from kiln.plans import food
+from kiln.operators import scoring
+from kiln.plans import food, training
 from kiln.sources import folders
 from kiln.sources.tables import IMAGE_FILES_SCHEMA
 
@@ -51,3 +52,8 @@ def test_each_step_is_one_batch():
     assert len(by_step) == 3 and len(by_size) == 3
     alone, _, _ = network.train_batches(layers, x, y, 3, 1e-3, "binary", rng, steps=np.arange(7))
     assert len(alone) == 7
+
+
+def test_pixels_are_scaled_alike_in_training_and_scoring():
+    for architecture in (training.FOOD_ARCHITECTURE, training.PET_ARCHITECTURE):
+        assert scoring.input_scale(training.fresh_layers(architecture)) == training.PIXEL_SCALE
