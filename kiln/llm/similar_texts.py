@@ -8,8 +8,9 @@ sets, and only set pairs that pass cheap bounds are compared exactly, on the tex
 
 A family of thousands of near copies would still give millions of pairs.  A first
 pass therefore compares each n-gram's sets with a few of them only and joins what
-is similar.  The second pass compares every remaining pair of sets that are not yet
-connected, so no component is missed and connected families cost nothing more.
+is similar.  The second does so for the sets left over, with more partners each.  The
+last pass compares every remaining pair of sets that are not yet connected, so no
+component is missed and connected families cost nothing more.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from kiln.llm.words import mixed, word_hashes
 ORDER_BITS = 24  # size of the frequency table that orders n-grams: one byte for each of 2^24 hash ranges
 SIEVE = 1 << 20  # hash places by which the scan drops most texts that no list names
 PARTNERS = 12  # how many others a set of a large family meets in the first pass
+TRIES = 200  # about how many others of its list a set left over is held against in the second pass
+LOWEST = 16  # n-grams kept with each set to see where a pair first meets
 _CHUNK = 1 << 16
 _FAMILY = 8  # 64-bit words of a set's parity signature
 _SIGNS = [f"s{i}" for i in range(_FAMILY)]
@@ -178,6 +181,32 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return written(rows.repartition("a").sortWithinPartitions("a", F.asc_nulls_first("b")).mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
+def _unconnected(lists: DataFrame, wanted: DataFrame, links: DataFrame, percent: int, tries: int | None) -> DataFrame:
+    """Pairs (a, b) that share a list, may link and are not yet connected: all, or about ``tries`` for each set.
+
+    One of the two is outside the component that most of their list belongs to.
+    """
+    known = components(links)
+    placed = lists.join(known, lists["own"] == known["node"], "left").drop("node").withColumn(
+        "component", F.coalesce("component", "own"))
+    most = (placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
+            .groupBy("gram").agg(F.max_by("component", F.struct("k", "component")).alias("main"),
+                                 F.count(F.lit(1)).alias("parts"), F.sum("k").alias("sets")))
+    loose = written(placed.join(most.where("parts > 1").drop("parts"), "gram"), "loose-lists")
+    by_gram = Window.partitionBy("own").orderBy("gram")
+    lowest = (loose.select("own", "gram").withColumn("rank", F.row_number().over(by_gram)).where(F.col("rank") <= LOWEST)
+              .groupBy("own").agg(F.collect_set("gram").alias("lowest")))
+    loose = loose.join(wanted.drop("first").join(lowest, "own"), "own")
+    x, y = loose.where("component != main").alias("x"), loose.alias("y")
+    # Most pairs share many lists; one comes out only where no lower n-gram is known to be common.
+    meeting = F.array_min(F.array_intersect("x.lowest", "y.lowest"))
+    chosen = F.lit(True) if tries is None else F.pmod(F.col("x.own").bitwiseXOR(F.col("y.own")), F.col("x.sets")) < tries
+    return (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.own") < F.col("y.own")))
+                   & chosen & _may_link("x", "y", percent) & (F.coalesce(meeting, "x.gram") >= F.col("x.gram")))
+            .select(F.least("x.own", "y.own").alias("a"), F.greatest("x.own", "y.own").alias("b")).distinct())
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every document.
 
@@ -225,20 +254,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     pairs = written(pairs, "ngram-pairs")
     links = _verified(pairs, texts, size, percent)
 
-    # All pairs not yet connected: one of the two is outside the component that most of the list belongs to.
-    known = components(links)
-    placed = lists.join(known, lists["own"] == known["node"], "left").drop("node").withColumn(
-        "component", F.coalesce("component", "own"))
-    most = (placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
-            .groupBy("gram").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count(F.lit(1)).alias("parts")))
-    loose = written(placed.join(most.where("parts > 1"), "gram").join(wanted.drop("first"), "own"), "loose-lists")
-    x, y = loose.where("component != main").alias("x"), loose.alias("y")
-    rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.own") < F.col("y.own")))
-                   & _may_link("x", "y", percent))
-            .select(F.least("x.own", "y.own").alias("a"), F.greatest("x.own", "y.own").alias("b")).distinct())
-    rest = written(rest.join(pairs, ["a", "b"], "left_anti"), "loose-pairs")
-    links = links.unionByName(_verified(rest, texts, size, percent))
+    for tries in (TRIES, None):
+        rest = written(_unconnected(lists, wanted, links, percent, tries).join(pairs, ["a", "b"], "left_anti"), "loose-pairs")
+        links = links.unionByName(_verified(rest, texts, size, percent))
+        pairs = pairs.unionByName(rest)
 
     named = classes.select("own", "first")
     ends = (links.join(named.toDF("a", "u"), "a").join(named.toDF("b", "v"), "b").select("u", "v"))
