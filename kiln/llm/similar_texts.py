@@ -33,6 +33,8 @@ SIEVE = 1 << 20  # hash places by which the scan drops most texts that no list n
 PARTNERS = 12  # how many others a set of a large family meets in the first pass
 TRIES = 200  # about how many others of its list a set left over is held against in the second pass
 LOWEST = 16  # n-grams kept with each set to see where a pair first meets
+# Packed prefixes keep so many bytes of each number.  Two that become equal only add candidates to compare.
+GRAM_BYTES, GROUP_BYTES = 5, 6
 _CHUNK = 1 << 16
 _FAMILY = 8  # 64-bit words of a set's parity signature
 _SIGNS = [f"s{i}" for i in range(_FAMILY)]
@@ -105,9 +107,9 @@ def _sets(docs: DataFrame, size: int, percent: int, levels: np.ndarray, buckets:
                     if n := len(own):
                         level = levels[(own >> np.uint64(64 - ORDER_BITS)).astype(np.int64)]
                         prefix = own[np.argsort(level, kind="stable")[:n - -(-percent * n // 100) + 1]]
-                        group = mixed(np.uint64(n) + mixed(prefix).sum(keepdims=True))[0]
+                        group = mixed(np.uint64(n) + mixed(prefix).sum(keepdims=True))[0] >> np.uint64(64 - 8 * GROUP_BYTES)
                         odd = np.bincount((own & np.uint64(64 * _FAMILY - 1)).astype(np.int64), minlength=64 * _FAMILY) & 1
-                        rows[i, :3] = n, mixed(np.uint64(n) + mixed(own).sum(keepdims=True))[0], group
+                        rows[i, :3] = n, _set_number(own), group
                         rows[i, 3:] = np.packbits(odd.astype(bool)).view(np.uint64)
                         grams.append(prefix)
                         groups.append(np.full(len(prefix), group))
@@ -130,16 +132,29 @@ def _sets(docs: DataFrame, size: int, percent: int, levels: np.ndarray, buckets:
         parts = [order[cuts[i]:cuts[i + 1]] for i in some]
         return pa.RecordBatch.from_arrays(
             [*[pa.nulls(len(some), pa.int64())] * (4 + _FAMILY), pa.array(some, pa.int64()),
-             pa.array([grams[p].tobytes() for p in parts], pa.binary()), pa.array([groups[p].tobytes() for p in parts], pa.binary())],
+             pa.array([_shortened(grams[p] >> np.uint64(64 - 8 * GRAM_BYTES), GRAM_BYTES) for p in parts], pa.binary()),
+             pa.array([_shortened(groups[p], GROUP_BYTES) for p in parts], pa.binary())],
             names=names)
 
     names = ["doc_id", "n", "own", "group", *_SIGNS, "bucket", "grams", "groups"]
     return docs.select("doc_id", "text").mapInArrow(describe, _SETS)
 
 
+def _shortened(numbers: np.ndarray, size: int) -> bytes:
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def _widened(data: bytes, size: int) -> np.ndarray:
+    out = np.zeros((len(data) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
+    return out.view("<u8").ravel()
+
+
 def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     """The n-grams of a bucket that stand in the prefixes of several groups, with those groups."""
-    grams, groups = (np.frombuffer(b"".join(rows[c]), "<u8") for c in ("grams", "groups"))
+    grams, groups = (_widened(b"".join(rows[c]), n) for c, n in (("grams", GRAM_BYTES), ("groups", GROUP_BYTES)))
+    # The bucket completes the number, so that equal rests in different buckets stay apart.
+    grams = mixed(grams + (np.uint64(rows["bucket"].iloc[0]) << np.uint64(8 * GRAM_BYTES)))
     order = np.lexsort((groups, grams))
     grams, groups = grams[order], groups[order]
     new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (groups[1:] != groups[:-1])])
@@ -157,13 +172,41 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & (apart * (100 + percent) <= (n + m) * (100 - percent)))
 
 
+def _set_number(own: np.ndarray) -> np.uint64:
+    return mixed(np.uint64(len(own)) + mixed(own).sum(keepdims=True))[0]
+
+
+def _packed_texts(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, the number of its set, and the compressed text of every document that has n-grams."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_slices(batch.column(1)):
+                sets = ngram_sets(texts, size)
+                rows = [i for i, own in enumerate(sets) if len(own)]
+                numbers = np.array([_set_number(sets[i]) for i in rows], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(texts)).take(pa.array(rows, pa.int64())), pa.array(numbers),
+                     pa.array([zstandard.compress(texts[i].as_py().encode()) for i in rows], pa.binary())],
+                    names=["doc_id", "own", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id bigint, own bigint, text binary")
+
+
+def _opened(packed: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of whole texts from compressed ones, each with its first row number."""
+    for at in range(0, len(packed), 64):
+        texts = pa.array([zstandard.decompress(t.as_py()) for t in packed.slice(at, 64)], pa.large_binary())
+        for first, part in text_slices(texts.cast(pa.large_string())):
+            yield at + first, part
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared exactly on their texts."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, own = None, None
         for batch in batches:
             a, b, links = batch.column(0).to_pylist(), batch.column(1).to_pylist(), []
-            for first, part in text_slices(batch.column(2)):
+            for first, part in _opened(batch.column(2)):
                 for i, grams in enumerate(ngram_sets(part, size), first):
                     if b[i] is None:
                         held, own = a[i], grams
@@ -236,9 +279,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     wanted = written(classes.drop("group").join(lists.select("own").distinct(), "own", "left_semi"), "ngram-wanted")
     # At most SIEVE short rows, so this broadcast is safe; it spares most texts the exact join's shuffle.
     places = wanted.select(F.pmod(F.xxhash64("first"), F.lit(SIEVE)).alias("place")).distinct()
-    texts = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE)).alias("place"))
-             .join(F.broadcast(places), "place", "left_semi").drop("place"))
-    texts = texts.join(wanted.select("own", "first"), F.col("doc_id") == F.col("first")).dropDuplicates(["own"])
+    likely = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE)).alias("place"))
+              .join(F.broadcast(places), "place", "left_semi"))
+    # Rows that repeat one doc_id may hold different texts, so a text is matched by its set too.
+    texts = (_packed_texts(likely, size).join(wanted.select("own", F.col("first").alias("doc_id")), ["own", "doc_id"])
+             .dropDuplicates(["own", "doc_id"]))
     texts = written(texts.select("own", "text"), "ngram-texts")
 
     # Each list picks heads of its own, and a set in few lists meets more of them, so all sets have several partners.
