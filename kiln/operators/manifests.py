@@ -128,12 +128,9 @@ def leak_report(files: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def attach_class_index(files: DataFrame, classes: DataFrame, small_side) -> DataFrame:
-    """Left join each file's folder to the dictionary; ``class_ix`` null for unknown folders.
-
-    ``small_side`` decides whether the dictionary may be broadcast (a size check).
-    """
-    return files.join(small_side(classes), "class_name", "left")
+def attach_class_index(files: DataFrame, classes: DataFrame) -> DataFrame:
+    """Left join each file's folder to the dictionary; ``class_ix`` null for unknown folders."""
+    return files.join(classes, "class_name", "left")
 
 
 def one_hot(index_col: str, num_classes: int):

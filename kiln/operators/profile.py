@@ -191,13 +191,6 @@ def sample_rows(df: DataFrame, key: str, seed: int, fraction: float = 0.1) -> Da
     return df.where(key_uniform(key, seed, "sample") < F.lit(fraction))
 
 
-def head_rows(df: DataFrame, n: int, order_by, offset: int = 0) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order (after skipping ``offset``), with a 1-based rank."""
-    order_by = [order_by] if isinstance(order_by, str) else list(order_by)
-    top = df.orderBy(*order_by).offset(offset).limit(n) if offset else df.orderBy(*order_by).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order_by)))
-
-
 def first_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest distinct ``key``, one row per key, with a 1-based rank.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kiln import session
 from kiln.operators import metrics, prepare, profile, trees
-from kiln.sources.tables import read_table, table_path
+from kiln.sources.tables import read_table, stored_table, table_path
 
 SEED = 42
 SAMPLE_FRACTION = 0.1
@@ -41,8 +41,8 @@ def _numeric_cols(df):
 # ---------------------------------------------------------------- profiling
 
 def churn_schema_report(spark: SparkSession, root: str) -> DataFrame:
-    """Columns of the training file with 1-based position and Spark SQL type."""
-    return profile.schema_report(_train(spark, root))
+    """Columns stored in the training file, with 1-based position and Spark SQL type."""
+    return profile.schema_report(stored_table(spark, root, "churn_train"))
 
 
 def churn_numeric_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +59,7 @@ def churn_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = _train(spark, root)
     out = session.fresh_dir(spark, "churn_profile")
-    profile.schema_report(raw).write.mode("errorifexists").parquet(os.path.join(out, "schema"))
+    churn_schema_report(spark, root).write.mode("errorifexists").parquet(os.path.join(out, "schema"))
     profile.first_distinct(raw, prepare.KEY, 5).write.mode("errorifexists").parquet(os.path.join(out, "preview"))
     churn_bernoulli_sample(spark, root).write.mode("errorifexists").parquet(os.path.join(out, "sample"))
     return profile.describe_columns(raw)
@@ -172,7 +172,8 @@ def churn_ingest(spark: SparkSession, root: str) -> DataFrame:
         "quarantined": counts["q"], "repeated_lines": lines - counts["n"],
     })
     cols = ["account_id", "source"] + [c for c in _train(spark, root).columns if c != "account_id"]
-    return stored.where(F.col("reason").isNull()).select(*cols)
+    stored.where(F.col("reason").isNull()).select(*cols).write.mode("errorifexists").parquet(os.path.join(out, "validated"))
+    return spark.read.parquet(os.path.join(out, "validated"))
 
 
 def churn_feature_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -112,7 +112,7 @@ def manifest_leak_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _indexed(spark, root, listing):
-    return manifests.attach_class_index(listing, _classes(spark, root), session.small_side)
+    return manifests.attach_class_index(listing, _classes(spark, root))
 
 
 def attach_class_index(spark: SparkSession, root: str) -> DataFrame:
@@ -238,7 +238,7 @@ def prepared_samples(spark: SparkSession, root: str, size: int = SAMPLE_SIZE, ca
     """
     kept = _capped(_split_status(spark, root), caps).select("split", "file_id", "class_ix")
     ev = _events(spark, root).select("file_id", "content").dropDuplicates(["file_id"])
-    wanted = ev.join(session.small_side(kept.select("file_id").distinct()), "file_id", "left_semi")
+    wanted = ev.join(kept.select("file_id").distinct(), "file_id", "left_semi")
     pix = images.resize_images(images.decode_images(wanted), size, size).drop("status")
     return (kept.join(pix, "file_id")
             .withColumn("label", manifests.one_hot("class_ix", NUM_CLASSES)))
@@ -281,7 +281,7 @@ def holdout_tail(df: DataFrame, by: str, order: str, fraction: float = 0.1) -> D
     ranked = global_rank(df, [by, order], "_g")
     offsets = ranked.groupBy(by).agg(F.count(F.lit(1)).alias("_size"), (F.min("_g") - 1).alias("_start"))
     keep = F.floor(F.col("_size").cast("decimal(20,0)") * F.lit(1 - fraction).cast("decimal(12,8)"))
-    ranked = ranked.join(session.small_side(offsets), by)
+    ranked = ranked.join(offsets, by)
     role = F.when(F.col("_g") - F.col("_start") > keep, F.lit("validation")).otherwise(F.lit("train"))
     return ranked.withColumn("role", role).drop("_g", "_size", "_start")
 

@@ -152,7 +152,7 @@ def valid_food_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Current food files of a known class that decode with 3 channels, resized to the network input."""
     dec = food.decoded_current(spark, root, resize_to=NETWORK_INPUT, keep_pixels=True)
     dec = dec.where((F.col("status") == "ok") & (F.col("channels") == 3))
-    known = manifests.attach_class_index(dec, food._classes(spark, root), session.small_side)
+    known = manifests.attach_class_index(dec, food._classes(spark, root))
     return known.where(F.col("class_ix").isNotNull())
 
 
@@ -218,7 +218,7 @@ def named_predictions(spark: SparkSession, root: str) -> DataFrame:
     inverse = manifests.inverse_dictionary(read_table(spark, root, "class_list")).dropDuplicates(["class_ix"])
     inverse = inverse.select(F.col("class_ix").alias("predicted_ix"), F.col("class_name").alias("predicted_class"))
     scored = food_scores(spark, root).select("file_id", "predicted_ix", F.col("class_name").alias("true_class"))
-    joined = scored.join(session.small_side(inverse), "predicted_ix", "left")
+    joined = scored.join(inverse, "predicted_ix", "left")
     return joined.select("file_id", "predicted_ix", "predicted_class", "true_class",
                          F.coalesce(F.col("predicted_class") == F.col("true_class"), F.lit(False)).alias("correct"))
 
@@ -230,7 +230,7 @@ def pet_pixels(spark: SparkSession, root: str) -> DataFrame:
     raw = pets.selected_bytes(spark, root).select("split", "class_name", "pet_id", "content")
     dec = images.decode_images(raw).where(F.col("status") == "ok").drop("status")
     dec = images.resize_images(images.to_rgb(dec), NETWORK_INPUT, NETWORK_INPUT)
-    labels = session.small_side(pets.class_index(pets.pet_images(spark, root)))
+    labels = pets.class_index(pets.pet_images(spark, root))
     return dec.join(labels.withColumnRenamed("class_ix", "label"), "class_name")
 
 

@@ -308,7 +308,7 @@ def sample_folder(spark: SparkSession, root: str) -> str:
         files = read_split_folders(spark, split_out)
         dec = images.decode_images(files)
         dec = images.resize_images(images.to_rgb(dec), IMAGE_SIZE, IMAGE_SIZE)
-        labels = session.small_side(class_index(pet_images(spark, root)))
+        labels = class_index(pet_images(spark, root))
         (dec.join(labels.withColumnRenamed("class_ix", "label"), "class_name", "left")
          .write.mode("errorifexists").parquet(folders.join(folder, "samples")))
         stored = spark.read.parquet(folders.join(folder, "samples"))

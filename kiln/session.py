@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, checkpointing and size-checked broadcasts.
+"""Session-level helpers: the shared work folder, reports and checkpointing.
 
 Jobs that write output (split tables, models, quarantines, reports) put it
 under the folder the cluster names in ``spark.checkpoint.dir``.  On a cluster
@@ -16,13 +16,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Largest row count a dimension table may have and still be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only in local mode."""
@@ -78,23 +74,6 @@ def write_report(path: str, report: dict) -> None:
     write_bytes(path, json.dumps(report, indent=2, sort_keys=True, default=str).encode("utf-8"))
 
 
-def read_report(path: str) -> dict:
-    from kiln.sources.folders import resolve
-    filesystem, inner = resolve(path)
-    with filesystem.open_input_stream(inner) as fh:
-        return json.loads(fh.read().decode("utf-8"))
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``limit`` rows.
-
-    Larger inputs are returned unchanged so that the planner falls back to a
-    shuffle join.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

@@ -9,7 +9,7 @@ import numpy as np
 from kiln import session
 from kiln.functions import network
 from kiln.operators import scoring
-from kiln.plans import food, training
+from kiln.plans import churn, food, training
 from kiln.sources import folders
 from kiln.sources.tables import IMAGE_FILES_SCHEMA
 
@@ -23,6 +23,12 @@ def test_changed_input_gets_a_new_folder(spark, tmp_path):
     assert session.job_dir(spark, "job", table) != first
 
 
+def test_schema_report_names_stored_columns(spark, tmp_path):
+    spark.range(2).selectExpr("id as account_id", "1.5D as renamed", "true as churn").write.parquet(str(tmp_path / "churn_train.parquet"))
+    assert [tuple(r) for r in churn.churn_schema_report(spark, str(tmp_path)).orderBy("position").collect()] == [
+        (1, "account_id", "bigint"), (2, "renamed", "double"), (3, "churn", "boolean")]
+
+
 def test_ingest_shows_a_file_uploaded_again(spark, tmp_path):
     # Made-up landing events: the second upload of the path replaces the first.
     def land(file_id, day):
