@@ -1,29 +1,27 @@
-"""Near-duplicate embeddings within a label, by NN-descent over a neighbour graph.
-
-The graph starts from blocks of vectors that lie next to each other along random
-directions.  Then neighbours of neighbours are compared, and each vector keeps
-its nearest, until a round changes little and an audit against brute force on a
-sample of vectors finds the links.  Links at or over the threshold join vectors
-into components.  A neighbour list that holds nothing but links is saturated: it
-is enlarged to its whole component, whose blocks are compared with each other.
+"""Near-duplicate embeddings within a label, by comparing all vectors of a label.
+
+The vectors of a label are dealt into parts, and one task compares two parts
+tile by tile.  It hands back how many links each vector has there and the
+smallest vector it is connected to, never the links themselves, so a large
+family of copies makes no more rows than single vectors do.  Joining these
+connections over all tasks gives the components.  The comparisons grow with the
+square of a label's size, the rows handed around with its power of 1.5.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.common import written
 from kiln.llm.components import components
 
-_EDGE = "u bigint, v bigint, sim double"
-BLOCK = 512
+TILE = 1024
 
 
 def _unit(vectors: list[bytes]) -> np.ndarray:
@@ -33,11 +31,6 @@ def _unit(vectors: list[bytes]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-@functools.lru_cache(maxsize=64)
-def _direction(seed: int, size: int) -> np.ndarray:
-    return np.random.default_rng([seed, size]).standard_normal(size)
-
-
 def usable(vectors: DataFrame) -> DataFrame:
     """vec_id, kind (label and length) and vector bytes of all vectors that can link."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,126 +48,60 @@ def usable(vectors: DataFrame) -> DataFrame:
             .mapInArrow(pack, "vec_id bigint, kind string, vector binary"))
 
 
-def _first_neighbours(nodes: DataFrame, lists: int, seed: int) -> DataFrame:
-    """The nearest vectors of each one within blocks cut along a random direction."""
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = [float(_unit([v])[0] @ _direction(seed, len(v) // 4))
-                      for v in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.float64())], names=["vec_id", "kind", "vector", "place"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list = []
-
-        def near(rows):
-            for kind in {r[1] for r in rows}:
-                own = [r for r in rows if r[1] == kind]
-                unit, ids = _unit([r[2] for r in own]), np.array([r[0] for r in own])
-                sims = unit @ unit.T
-                np.fill_diagonal(sims, -2)
-                top = np.argsort(-sims, axis=1, kind="stable")[:, :min(lists, len(own) - 1)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(ids, top.shape[1])), pa.array(ids[top].ravel()),
-                    pa.array(np.take_along_axis(sims, top, 1).ravel())], names=["u", "v", "sim"])
-
-        for batch in batches:
-            held += zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True)
-            while len(held) >= BLOCK:
-                yield from near(held[:BLOCK])
-                held = held[BLOCK // 2:]  # blocks overlap by half
-        yield from near(held)
-
-    return (nodes.mapInArrow(project, "vec_id bigint, kind string, vector binary, place double")
-            .repartitionByRange("kind", "place").sortWithinPartitions("kind", "place").mapInArrow(compare, _EDGE))
-
-
-def _nearest(edges: DataFrame, lists: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("u").orderBy(F.desc("sim"), "v"))
-    edges = edges.groupBy("u", "v").agg(F.max("sim").alias("sim"))
-    return edges.withColumn("place", place).where(F.col("place") <= lists).drop("place")
-
-
-def _local_join(rows: pd.DataFrame) -> pd.DataFrame:
-    """Compare all neighbours of one vector with each other; hand on what betters a neighbour's list."""
-    unit, ids, worst = _unit(rows["vector"].tolist()), rows["v"].to_numpy(), rows["worst"].to_numpy()
-    sims = unit @ unit.T
-    better = (sims > worst[:, None]) & (ids[:, None] != ids)
-    a, b = np.nonzero(better)
-    return pd.DataFrame({"u": ids[a], "v": ids[b], "sim": sims[a, b]})
-
-
-def _descend(graph: DataFrame, nodes: DataFrame, lists: int) -> DataFrame:
-    """One round: each vector's neighbours, and as many that have it as a neighbour, meet each other."""
-    order = Window.partitionBy("u").orderBy(F.xxhash64("u", "v"))
-    back = (graph.select(F.col("v").alias("u"), F.col("u").alias("v")).withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= lists).drop("place"))
-    around = graph.select("u", "v").unionByName(back).distinct()
-    worst = graph.groupBy("u").agg(F.when(F.count(F.lit(1)) >= lists, F.min("sim")).otherwise(-2.0).alias("worst"))
-    members = nodes.select(F.col("vec_id").alias("v"), "vector").join(worst.withColumnRenamed("u", "v"), "v")
-    return around.join(members, "v").groupBy("u").applyInPandas(_local_join, _EDGE)
-
-
-def _audit(nodes: DataFrame, found: DataFrame, least: float, share: int, spark_rows: int = 2000) -> float:
-    """The share of links, from a sample of vectors to all others, whose ends are in one component."""
-    asked = nodes.where(F.pmod(F.xxhash64("vec_id"), F.lit(share)) == 0).orderBy(F.xxhash64("vec_id")).limit(spark_rows).collect()
-    by_kind = {k: [r for r in asked if r.kind == k] for k in {r.kind for r in asked}}
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = {k: (_unit([r.vector for r in rows]), np.array([r.vec_id for r in rows])) for k, rows in by_kind.items()}
-        for batch in batches:
-            ids, kinds, data = (c.to_pylist() for c in batch.columns)
-            for kind, (unit, own) in units.items():
-                at = [i for i, k in enumerate(kinds) if k == kind]
-                if at:
-                    a, b = np.nonzero(unit @ _unit([data[i] for i in at]).T >= least)
-                    yield pa.RecordBatch.from_arrays([pa.array(own[a]), pa.array(np.array([ids[i] for i in at])[b])], names=["u", "v"])
-
-    real = nodes.mapInArrow(search, "u bigint, v bigint").where("u != v")
-    sides = real.join(found.toDF("u", "cu"), "u", "left").join(found.toDF("v", "cv"), "v", "left")
-    total, met = sides.agg(F.count(F.lit(1)), F.count_if(F.col("cu") == F.col("cv"))).first()
-    return met / total if total else 1.0
-
-
-def _links_within(nodes: DataFrame, found: DataFrame, least: float) -> DataFrame:
-    """Every vector's exact number of links, from comparing its component block by block."""
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        unit, ids, side = _unit(rows["vector"].tolist()), rows["vec_id"].to_numpy(), rows["side"].to_numpy()
-        near = unit @ unit.T >= least
-        np.fill_diagonal(near, False)
-        if rows["low"].iloc[0] != rows["high"].iloc[0]:
-            near &= side[:, None] != side
-        return pd.DataFrame({"vec_id": ids, "n": near.sum(axis=1)})
-
-    blocks = found.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / (2 * BLOCK)).alias("blocks"))
-    placed = (nodes.join(found.withColumnRenamed("node", "vec_id"), "vec_id").join(blocks, "component")
-              .withColumn("side", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")))
-    return (placed.select("component", "low", "high", "side", "vec_id", "vector")
-            .groupBy("component", "low", "high").applyInPandas(count, "vec_id bigint, n bigint")
-            .groupBy("vec_id").agg(F.sum("n").alias("n_links")))
-
-
-def near_duplicates(vectors: DataFrame, least: float = 0.98, lists: int = 8, rounds: int = 6, recall: float = 0.999) -> DataFrame:
+def _connect(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the groups of each pair of ``a`` and ``b``; a group is named by its smallest member."""
+    while (group[a] != group[b]).any():
+        np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+        while (group != group[group]).any():
+            group = group[group]
+    return group
+
+
+def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Each vector's number of links between two parts, or within one, and the smallest vector it is connected to."""
+    rows = rows.sort_values("vec_id")
+    unit, ids, part = _unit(rows["vector"].tolist()), rows["vec_id"].to_numpy(), rows["part"].to_numpy()
+    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+    links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    first, second = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    for a in (first[i:i + TILE] for i in range(0, len(first), TILE)):
+        for b in (second[i:i + TILE] for i in range(0, len(second), TILE)):
+            near = (unit[a] @ unit[b].T >= least) & (a[:, None] != b)
+            links[a] += near.sum(axis=1)
+            if low != high:
+                links[b] += near.sum(axis=0)
+            while near.any():
+                linked = near.any(axis=1)
+                group = _connect(group, a[linked], b[near[linked].argmax(axis=1)])
+                near &= group[a][:, None] != group[b]
+    return pd.DataFrame({"vec_id": ids, "links": links, "least_id": ids[group]})
+
+
+def _links(nodes: DataFrame, least: float) -> DataFrame:
+    """vec_id, links and least_id of every vector, once for each part that its own part is compared with."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return _compare(rows, least)
+
+    parts = nodes.groupBy("kind").agg(F.ceil(F.sqrt(F.count(F.lit(1))) / 16).alias("parts"))
+    placed = (nodes.join(parts, "kind").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
+    return (placed.select("kind", "low", "high", "part", "vec_id", "vector").groupBy("kind", "low", "high")
+            .applyInPandas(compare, "vec_id bigint, links bigint, least_id bigint"))
+
+
+def near_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """vec_id, n_links, component_id and kept for every vector.
 
     Vectors link when their labels are equal and not null and their cosine is at
     least ``least``.  Vectors that are null, zero, or hold null or non-finite
     components link with nothing, nor do vectors of different length.  Rows with the
-    same vec_id count as one vector, the first by label and components.  After each round
-    the sampled recall is audited; the search ends when it reaches ``recall`` or
-    after ``rounds`` rounds, and the lists grow by half each round.
+    same vec_id count as one vector, the first by label and components.
     """
     vectors = vectors.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("x")).select("vec_id", "x.*")
-    nodes = written(usable(vectors), "vectors")
-    graph = written(_nearest(_first_neighbours(nodes, lists, 1).unionByName(_first_neighbours(nodes, lists, 2)), lists), "neighbours")
-    for _ in range(rounds):
-        graph = written(_nearest(graph.unionByName(_descend(graph, nodes, lists)), lists), "neighbours")
-        found = components(graph.where(F.col("sim") >= least))
-        if _audit(nodes, found, least, 20) >= recall:
-            break
-        lists += lists // 2
-    counted = _links_within(nodes, found, least)
+    links = written(_links(written(usable(vectors), "vectors"), least), "vector-links")
+    found = components(links.where("links > 0").select("vec_id", "least_id"))
+    counted = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     return (vectors.select("vec_id").join(found.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .join(counted, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
