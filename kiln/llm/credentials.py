@@ -2,9 +2,9 @@
 
 Three base patterns name clear cases, and a looser one collects opaque strings
 that may be keys.  A value's hash is then counted over the whole corpus by
-distinct documents and distinct owners.  Values that many owners hold are
-examples copied from manuals; a value that few owners hold looks live, and an
-opaque string is reported only in that case.
+distinct texts and distinct owners.  Values that many owners or many texts hold
+are examples copied from manuals; a value that few of both hold looks live, and
+an opaque string is reported only in that case.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ KINDS = ["assign", "access", "hex", "opaque"]
 
 _SPAN = "array<struct<start:int,rank:int,end:int,value:binary>>"
 _FOUND = (f"doc_id bigint, owner string, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, "
-          f"spans {_SPAN}, found binary")
+          f"spans {_SPAN}, found binary, content binary")
 
 
 def find(text: str) -> list[tuple[int, int, int, str]]:
@@ -61,7 +61,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append({"doc_id": doc_id.as_py(), "owner": owner.as_py(),
                          **{f"n_{name}": sum(s[1] == k for s in base) for k, name in enumerate(KINDS[:3])},
                          "base_sha256": hashlib.sha256(_listed(base).encode()).hexdigest(), "spans": hashed,
-                         "found": hashlib.sha256(repr(hashed).encode()).digest() if hashed else None})
+                         "found": hashlib.sha256(repr(hashed).encode()).digest() if hashed else None,
+                         "content": hashlib.sha256(" ".join(text.as_py().split()).encode()).digest()[:16] if hashed else None})
         yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
 
 
@@ -69,14 +70,15 @@ _ARROW = pa.schema([
     ("doc_id", pa.int64()), ("owner", pa.string()), ("n_assign", pa.int64()), ("n_access", pa.int64()),
     ("n_hex", pa.int64()), ("base_sha256", pa.string()),
     ("spans", pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()),
-                                  ("value", pa.binary())]))), ("found", pa.binary())])
+                                  ("value", pa.binary())]))), ("found", pa.binary()), ("content", pa.binary())])
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", few: int = 2, runs: int = 256) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", few: int = 2, few_texts: int = 10, runs: int = 256) -> DataFrame:
     """Per document: counts of base matches, their digest, all spans, and how many values look live.
 
-    A value is live-looking when at most ``few`` distinct owners hold it; a null
-    owner counts as one owner.  ``spans`` lists ``kind:start:end`` in code points by
+    A value is live-looking when at most ``few`` distinct owners and at most
+    ``few_texts`` distinct texts hold it.  A null owner counts as one owner, and texts
+    that differ only in white space count as one text.  ``spans`` lists ``kind:start:end`` in code points by
     start, then kind: all base matches and the live-looking opaque strings.
     ``n_live`` and ``n_copied`` count the document's candidates of either sort.  Null
     text counts as empty; repeated rows repeat; an empty table gives no rows.
@@ -84,15 +86,16 @@ def find_secrets(docs: DataFrame, owner: str = "source", few: int = 2, runs: int
     scanned = docs.select(F.col("doc_id"), F.col("text"), F.col(owner).cast("string").alias("owner"))
     scanned = written(scanned.mapInArrow(_scan, _FOUND), "secret-candidates")
 
-    some = scanned.where("found is not null").dropDuplicates(["doc_id", "found"])
-    each = (some.select("doc_id", "found", "owner", F.explode("spans").alias("span"))
-            .select("doc_id", "found", F.coalesce("owner", F.lit("")).alias("owner"), "span", F.col("span.value").alias("value"),
+    holding = scanned.where("found is not null")
+    some = holding.dropDuplicates(["doc_id", "found"])
+    each = (some.select("doc_id", "found", F.explode("spans").alias("span"))
+            .select("doc_id", "found", "span", F.col("span.value").alias("value"),
                     F.pmod(F.xxhash64("doc_id"), F.lit(runs)).alias("run")))
     # A value copied into very many documents is one row for each run here, so no join meets all its copies at once.
-    owners = (each.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("value").agg(F.count(F.lit(1)).alias("owners")))
-    known = each.select("value", "run").distinct().join(owners, "value")
-    live = F.col("owners") <= few
+    holders = (holding.select(F.coalesce("owner", F.lit("")).alias("owner"), "content", F.explode("spans.value").alias("value"))
+               .groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("content").alias("texts")))
+    known = each.select("value", "run").distinct().join(holders, "value")
+    live = (F.col("owners") <= few) & (F.col("texts") <= few_texts)
     shown = F.concat_ws(":", F.element_at(F.array(*map(F.lit, KINDS)), F.col("span.rank") + 1),
                         F.col("span.start"), F.col("span.end"))
     judged = (each.join(known, ["value", "run"])
