@@ -7,9 +7,10 @@ from Parquet, and all but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.llm import copies, languages, mixing, packing, similar_texts
-from kiln.llm.common import documents, keep_rows, written
+from kiln.llm.common import documents, with_row_id, written
 from kiln.llm.tokens import tokenizer_file
 
 
@@ -25,15 +26,16 @@ def one_of_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first of all documents that share most of their five-word sequences."""
-    groups = similar_texts.similar_groups(docs)
-    return keep_rows(docs, groups.where("doc_id <=> component_id").select("doc_id").distinct())
+    rows = with_row_id(docs, "__row")
+    groups = similar_texts.similar_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    return rows.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")), "__row", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Draw documents so that sources, languages and topics meet their target shares of tokens."""
     measured = written(mixing.measure(docs), "mix-measures")
-    drawn = mixing.draw(measured, mixing.fit_mix(measured))
-    return keep_rows(docs, drawn.where("selected").select("doc_id").distinct())
+    rows = mixing.measure(docs, F.struct(*docs.columns).alias("document"))
+    return mixing.draw(rows, mixing.fit_mix(measured)).where("selected").select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shared steps of the corpus jobs: reading tables, written intermediates, fold flags and row selection."""
+"""Shared steps of the corpus jobs: reading tables, written intermediates, fold flags and row ids."""
 
 from __future__ import annotations
 
@@ -35,10 +35,17 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(crc, F.lit(folds)) == fold, F.lit(False))
 
 
-def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in the one column of ``ids``; null matches null."""
-    wanted = ids.toDF("__wanted_id")
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["__wanted_id"]), "left_semi")
+def with_row_id(docs: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells apart all rows of different doc_id or text.
+
+    It is the doc_id where no other row has it.  Rows with a null or repeated doc_id
+    get a number from 2^62 on, made from doc_id and text.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = written(repeated.select(F.col("doc_id").alias("__repeated")), "repeated-ids")
+    made = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    own = F.when(F.col("doc_id").isNull() | F.col("__repeated").isNotNull(), made).otherwise(F.col("doc_id"))
+    return docs.join(repeated, docs["doc_id"] == repeated["__repeated"], "left").withColumn(name, own).drop("__repeated")
 
 
 def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:

@@ -61,9 +61,14 @@ def exact_copies(docs: DataFrame, text: str = "text", runs: int = 4096, fan_in:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay after exact deduplication, one row each, with all columns of ``docs``."""
-    stays = exact_copies(docs).where("kept").select(F.col("doc_id").alias("__id"), F.col("n_rows").alias("__n"))
-    found = docs.join(stays, docs["doc_id"].eqNullSafe(stays["__id"]))
+    """The documents that stay after exact deduplication, one row each, with all columns of ``docs``.
+
+    Different texts under one doc_id, or under none, are different documents.
+    """
+    stays = exact_copies(docs).where("kept").select(
+        F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha"), F.col("n_rows").alias("__n"))
+    found = docs.join(stays, docs["doc_id"].eqNullSafe(stays["__id"]) & (F.sha2(normal_text("text"), 256) == stays["__sha"]))
     once = found.where("__n = 1").select(*(docs[c] for c in docs.columns))
-    again = found.where("__n > 1").select(*(docs[c] for c in docs.columns)).dropDuplicates(["doc_id"])
+    again = (found.where("__n > 1").select(*(docs[c] for c in docs.columns), "__sha")
+             .dropDuplicates(["doc_id", "__sha"]).drop("__sha"))
     return once.unionByName(again)

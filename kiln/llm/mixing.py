@@ -122,6 +122,6 @@ def draw(measured: DataFrame, mix: Mix, seed: int = 5) -> DataFrame:
             .withColumn("selected", key_uniform("doc_id", seed, "mix") < F.col("probability")))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """doc_id, source, lang, topic and tokens of every document; other columns are not read."""
-    return docs.select("doc_id", "source", "lang", text_topic().alias("topic"), token_count().alias("tokens"))
+def measure(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id, source, lang, topic and tokens of every document, and the columns of ``more``; others are not read."""
+    return docs.select("doc_id", "source", "lang", text_topic().alias("topic"), token_count().alias("tokens"), *more)
