@@ -35,7 +35,7 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Draw documents so that sources, languages and topics meet their target shares of tokens."""
     measured = written(mixing.measure(docs), "mix-measures")
     rows = mixing.measure(docs, F.struct(*docs.columns).alias("document"))
-    return mixing.draw(rows, mixing.fit_mix(measured)).where("selected").select("document.*")
+    return mixing.draw(rows, mixing.fit_mix(measured, rate=mixing.RATE)).where("selected").select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

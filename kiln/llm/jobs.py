@@ -63,7 +63,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
     """Which documents to draw so that sources, languages and topics meet softened shares of tokens."""
     measured = written(mixing.measure(documents(spark, root)), "mix-measures")
-    return mixing.draw(measured, mixing.fit_mix(measured))
+    return mixing.draw(measured, mixing.fit_mix(measured, rate=mixing.RATE))
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:

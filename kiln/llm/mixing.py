@@ -3,7 +3,8 @@
 Iterative proportional fitting finds one weight for each combination of source,
 language and topic, so that the weighted tokens meet the target share of every
 source, every language and every topic at once.  Documents are then drawn with
-probabilities in proportion to the weights.
+probabilities in proportion to the weights, up to 1, so that a wanted share of all
+tokens stays.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from kiln.functions.keys import key_uniform
 
 MARGINS = ["source", "lang", "topic"]
 OTHER = "(other)"
+RATE = 0.5  # share of all tokens that a mixed corpus keeps
+LOWEST = 0.1  # least weight, against a mean of 1, where the targets cannot all be met
 
 # Word stems that mark a topic; the first topic with a match in the text wins.
 TOPICS = {"legal": "licen[sc]e|copyright|all rights reserved|warranty",
@@ -47,7 +50,11 @@ class Mix:
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 1000, within: float = 1e-9) -> np.ndarray:
-    """Weights for a table of token counts, one axis for each margin, that give each axis its target shares."""
+    """Weights for a table of token counts, one axis for each margin, that give each axis its target shares.
+
+    Their mean over all tokens is 1.  Targets that cannot all be met would drive some
+    weights towards zero; then none with a target above zero falls below ``LOWEST``.
+    """
     weights = np.ones(tokens.shape)
     for _ in range(rounds):
         worst = 0.0
@@ -59,18 +66,42 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 1000, with
             factor = np.where(now > 0, wanted / max(wanted.sum(), 1e-300) / np.maximum(now, 1e-300), 1)
             worst = max(worst, np.abs(factor - 1).max(initial=0))
             weights *= factor.reshape([-1 if a == axis else 1 for a in range(tokens.ndim)])
+            np.minimum(weights, 1e12, out=weights)  # empty cells would grow without end
         if worst < within:
             break
+    weights *= tokens.sum() / max((weights * tokens).sum(), 1e-300)
+    if worst >= within:
+        wanted = np.ones(tokens.shape, bool)
+        for axis, target in enumerate(targets):
+            wanted &= (target > 0).reshape([-1 if a == axis else 1 for a in range(tokens.ndim)])
+        weights = np.where(wanted, np.maximum(weights, LOWEST), weights)
     return weights
 
 
+def full_weight(tokens: np.ndarray, weights: np.ndarray, rate: float) -> float:
+    """The weight from which on cells are kept whole, so that ``rate`` of all tokens stays.
+
+    Lighter cells stay in proportion to their weight.
+    """
+    held = (tokens > 0) & (weights > 0)
+    order = np.argsort(-weights[held])
+    n, w = tokens[held][order], weights[held][order]
+    whole = np.cumsum(n) - n  # tokens of all heavier cells
+    rest = np.cumsum((n * w)[::-1])[::-1]
+    # With the heaviest k cells whole, the others share what is left; the first k that leaves none of them above 1 is right.
+    limits = rest / np.maximum(rate * tokens.sum() - whole, 1e-300)
+    fits = np.flatnonzero(w <= limits * (1 + 1e-12))
+    return float(limits[fits[0]]) if len(fits) else float(w.min(initial=1.0))
+
+
 def softened(shares: dict[str, float], power: float = 0.7) -> dict[str, float]:
     """Target shares between the natural ones (power 1) and equal ones (power 0)."""
     total = sum(s ** power for s in shares.values() if s > 0)
     return {name: s ** power / total for name, s in shares.items() if s > 0}
 
 
-def fit_mix(measured: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, named: int = 1000) -> Mix:
+def fit_mix(measured: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, named: int = 1000,
+            rate: float | None = None) -> Mix:
     """Fit the probabilities to a table of source, lang, topic and tokens.
 
     ``targets`` maps a margin to the share of each of its values.  A margin without
@@ -78,6 +109,10 @@ def fit_mix(measured: DataFrame, targets: dict[str, dict[str, float]] | None = N
     values without a target of their own, null among them, form the group
     ``(other)``, which keeps its natural share.  So the table of cells that reaches
     the driver is bounded by the targets, not by the corpus.
+
+    ``rate`` is the share of all tokens to keep.  Cells too small for their share are
+    then kept whole.  Without a rate, as much is kept as meets the shares exactly,
+    which one small cell with a high weight can make very little.
     """
     targets, wanted = targets or {}, {}
     for margin in MARGINS:
@@ -98,9 +133,9 @@ def fit_mix(measured: DataFrame, targets: dict[str, dict[str, float]] | None = N
         held = tokens.sum(axis=tuple(a for a in range(3) if a != axis)) / max(tokens.sum(), 1)
         goals.append(np.array([wanted[m][x] * (1 - held[-1]) / max(sum(wanted[m].values()), 1e-300) for x in names[m][:-1]] + [held[-1]]))
     weights = rake(tokens, goals)
-    highest = weights[tokens > 0].max(initial=1e-300)
+    full = weights[tokens > 0].max(initial=1e-300) if rate is None else full_weight(tokens, weights, rate)
     return Mix({m: names[m][:-1] for m in MARGINS},
-               [(*(r[m] for m in MARGINS), float(w), float(w / highest) if r.n else 1.0)
+               [(*(r[m] for m in MARGINS), float(w), float(min(1, w / full)) if r.n else 1.0)
                 for r in rows for w in [weights[tuple(names[m].index(r[m]) for m in MARGINS)]]])
 
 
@@ -111,8 +146,7 @@ def _named(margin: str, names: list[str]) -> Column:
 def draw(measured: DataFrame, mix: Mix, seed: int = 5) -> DataFrame:
     """Add weight, probability and selected to a table of doc_id, source, lang, topic and tokens.
 
-    The largest weight gives probability 1, so no document is needed twice and the
-    expected tokens keep the target shares.  A document is drawn by a hash of its id,
+    No probability is above 1, so no document is needed twice.  A document is drawn by a hash of its id,
     so repeated rows are drawn together and partitioning does not matter.
     """
     spark = measured.sparkSession
