@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.common import text_slices
+from kiln.llm.tokens import byte_ranks
 
 # How byte-level vocabularies split text before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -41,10 +42,7 @@ class ByteTokens:
         self.whole.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
-        # Bytes that print stand for themselves, the others for the characters from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in plain)}
-        ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()}
+        ranks = byte_ranks(vocabulary)
         self.fast = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,10 +40,11 @@ def find(text: str) -> list[tuple[int, int, int, str]]:
     """
     spans = [(m.start(), 0, m.end(), m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     spans += [(m.start(), kind, m.end(), m[0]) for kind, p in ((1, ACCESS), (2, HEX)) for m in p.finditer(text)]
-    base = sorted(spans)
+    spans.sort()
+    starts, reach = [s for s, *_ in spans], list(accumulate((e for _, _, e, _ in spans), max))
     for m in OPAQUE.finditer(text):
-        value = m[0]
-        if value.lower() != value and value.upper() != value and all(m.end() <= s or e <= m.start() for s, _, e, _ in base):
+        value, before = m[0], bisect_left(starts, m.end())
+        if value.lower() != value and value.upper() != value and not (before and reach[before - 1] > m.start()):
             spans.append((m.start(), 3, m.end(), value))
     return sorted(spans)
 

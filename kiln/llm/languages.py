@@ -23,6 +23,7 @@ from kiln.llm.common import text_slices
 UNKNOWN = "und"
 _BITS = 21  # enough for any code point, so three fit one integer
 _PAIR = np.uint64(1 << 63)
+SEGMENT = 1 << 18
 
 
 @functools.cache
@@ -35,20 +36,34 @@ def _letters() -> np.ndarray:
     return table
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Codes of all one- to three-letter n-grams of the text in lower case; empty without letters."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    codes = _letters()[codes]
-    shift, a, b, c = np.uint64(_BITS), codes[:-2], codes[1:-1], codes[2:]
-    inner = b > 0
-    pairs = (codes[:-1] << shift) | codes[1:] | _PAIR
-    triples = ((a << shift | b) << shift | c)[inner]
-    return np.concatenate([codes[codes > 0], pairs[(codes[:-1] > 0) | (codes[1:] > 0)], triples])
+def _starting(codes: np.ndarray, n: int) -> np.ndarray:
+    """The n-grams that start at the first ``n`` of some letters' codes, where 0 is no letter."""
+    shift, one, pair = np.uint64(_BITS), codes[:n], codes[:n + 1]
+    pairs = (pair[:-1] << shift) | pair[1:] | _PAIR
+    a, b, c = codes[:-2], codes[1:-1], codes[2:]
+    return np.concatenate([one[one > 0], pairs[(pair[:-1] > 0) | (pair[1:] > 0)], ((a << shift | b) << shift | c)[b > 0]])
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    if len(parts) == 1:
+        return parts[0]
+    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(at, weights=np.concatenate([n for _, n in parts]), minlength=len(grams)).astype(np.int64)
+
+
+def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and counts of all one- to three-letter n-grams of the text in lower case; empty without letters.
+
+    They are counted ``SEGMENT`` letters at a time, so a long text takes little memory.
+    """
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    return _summed([np.unique(_starting(_letters()[points[at:at + SEGMENT + 2]], SEGMENT), return_counts=True)
+                    for at in range(0, len(points), SEGMENT)])
 
 
 def ranked(text: str, size: int) -> np.ndarray:
     """The text's most frequent n-grams, most frequent first, equal counts by code."""
-    grams, counts = np.unique(ngrams(text), return_counts=True)
+    grams, counts = ngrams(text)
     if len(grams) > size:
         least = np.partition(counts, len(counts) - size)[len(counts) - size]
         high = counts >= least
@@ -84,8 +99,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows():
         for lang, parts in held.items():
-            grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-            counts = np.bincount(at, weights=np.concatenate([n for _, n in parts])).astype(np.int64)
+            grams, counts = _summed(parts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)],
                 names=["lang", "gram", "n"])
@@ -97,7 +111,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = texts.to_pylist()
             for lang in set(own):
                 joined = " ".join(texts[i] for i in np.flatnonzero(own == lang))
-                held.setdefault(lang, []).append(np.unique(ngrams(joined), return_counts=True))
+                held.setdefault(lang, []).append(ngrams(joined))
         if sum(len(g) for parts in held.values() for g, _ in parts) > 4_000_000:
             yield from rows()
             held.clear()

@@ -42,11 +42,9 @@ def _opened(data: bytes) -> np.ndarray:
 def encode_texts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """doc_id and squeezed ids of every whole text with ``end_id`` after it; null text is empty."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], np.uint32).tobytes()
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
-                coded = tokens.encoder(path).encode(texts.to_pylist())
-                ids = [_squeezed(np.frombuffer(c + end, np.uint32)) for c in coded]
+                ids = [_squeezed(np.frombuffer(c.as_buffer(), np.uint32)) for c in tokens.encoder(path).encode(texts, end_id)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(ids, pa.binary())],
                                                  names=["doc_id", "ids"])
 
@@ -81,7 +79,7 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int = 1) -> str:
     codes = huffman.canonical_codes(lengths)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, first, held, names = TaskContext.get().partitionId(), 0, [], []
+        part, first, size, held, names = TaskContext.get().partitionId(), 0, 0, [], []
 
         def block():
             ids = np.concatenate(held)
@@ -90,18 +88,18 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int = 1) -> str:
                 pa.array([part], pa.int32()), pa.array([first]), pa.array([names], pa.list_(pa.int64())),
                 pa.array([[len(h) for h in held]], pa.list_(pa.int64())),
                 pa.array([marks.astype("<i8").tobytes()], pa.binary()), pa.array([bits], pa.binary())],
-                names=["part", "first", "doc_ids", "n_tokens", "marks", "bits"]), len(ids)
+                names=["part", "first", "doc_ids", "n_tokens", "marks", "bits"])
 
         for batch in batches:
             for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 held.append(_opened(data.as_py()))
                 names.append(doc_id)
-                if sum(map(len, held)) >= BLOCK_IDS:
-                    row, n = block()
-                    yield row
-                    first, held, names = first + n, [], []
+                size += len(held[-1])
+                if size >= BLOCK_IDS:
+                    yield block()
+                    first, size, held, names = first + size, 0, [], []
         if held:
-            yield block()[0]
+            yield block()
 
     path = fresh_dir(spark, "token-store")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
