@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kiln.llm.common import written
 from kiln.llm.double_array import DoubleArray
 
-SHARD_PATHS = 20_000  # a prefix shared by more different conversations is split further down
+SHARD_PATHS = 256  # a prefix shared by more different conversations is split further down
 TASK_TURNS = 100_000  # turns packed into one trie, unless one shard has more
 
 _NODE = ("upper boolean, node string, parent string, conv_id bigint, depth bigint, parent_conv_id bigint, n_convs bigint, "

@@ -32,7 +32,7 @@ def plain_tree(turns: dict[int, list[tuple[str, int]]]) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
-@pytest.mark.parametrize("shard_paths", [3, 20_000])
+@pytest.mark.parametrize("shard_paths", [3, 256])
 def test_common_openings_are_split_and_merged(spark, shard_paths):
     rng = random.Random(3)
     turns = {}
