@@ -11,7 +11,7 @@ ships Arrow batches, NumPy does the per-image arithmetic.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,9 @@ IMAGE_FIELDS = [
 ]
 
 
+OUTPUT_BYTES = 32 << 20  # pixels that a task gathers before it hands them to Spark
+
+
 def _schema_without(df: DataFrame, drop: set[str], extra: list[StructField]) -> StructType:
     kept = [f for f in df.schema.fields if f.name not in drop and f.name not in {e.name for e in extra}]
     return StructType(kept + extra)
@@ -52,29 +55,40 @@ def decode_images(df: DataFrame, content: str = "content") -> DataFrame:
 
     def run(batches):
         for pdf in batches:
-            rows = []
-            for data in pdf[content]:
-                status, pix = png.try_decode(data)
-                if pix is None:
-                    rows.append((status, None, None, None, None, None))
-                else:
-                    h, w, c = pix.shape
-                    rows.append((status, h, w, c, pix.tobytes(), px.checksum(pix)))
-            out = pdf.drop(columns=[content])
-            new = pd.DataFrame(rows, columns=["status", "height", "width", "channels", "pixels", "checksum"],
-                               index=pdf.index)
-            for col in new.columns:
-                out[col] = new[col]
-            out["height"] = out["height"].astype("Int32")
-            out["width"] = out["width"].astype("Int32")
-            out["channels"] = out["channels"].astype("Int32")
-            out["checksum"] = out["checksum"].astype("Int64")
-            yield out[names]
+            decoded = (png.try_decode(data) for data in pdf[content])
+            for part, found in _bounded(pdf.drop(columns=[content]), decoded, lambda pair: pair[1]):
+                yield _with_pixels(part, [pix for _, pix in found]).assign(status=[status for status, _ in found])[names]
 
     return df.mapInPandas(run, schema)
 
 
-def map_pixels(df: DataFrame, fn: Callable[[np.ndarray, pd.Series], np.ndarray],
+def _bounded(pdf: pd.DataFrame, results: Iterable, pixels: Callable) -> Iterator[tuple[pd.DataFrame, list]]:
+    """Rows with their results, cut whenever about ``OUTPUT_BYTES`` of pixels have gathered.
+
+    Results are made one by one as they are taken, so a task holds that much and one
+    image more, however many images Spark hands it at once.
+    """
+    first, held, size = 0, [], 0
+    for at, result in enumerate(results, 1):
+        held.append(result)
+        size += getattr(pixels(result), "nbytes", 0)
+        if size >= OUTPUT_BYTES:
+            yield pdf.iloc[first:at], held
+            first, held, size = at, [], 0
+    if held:
+        yield pdf.iloc[first:], held
+
+
+def _with_pixels(pdf: pd.DataFrame, arrays: list[np.ndarray | None]) -> pd.DataFrame:
+    """Set the shape, bytes and checksum of each row's image; all are null where there is none."""
+    shapes = [(None,) * 3 if a is None else a.shape for a in arrays]
+    return pdf.assign(
+        **{name: pd.array([shape[i] for shape in shapes], dtype="Int32") for i, name in enumerate(("height", "width", "channels"))},
+        pixels=pd.Series([None if a is None else np.ascontiguousarray(a).tobytes() for a in arrays], index=pdf.index, dtype=object),
+        checksum=pd.array([None if a is None else px.checksum(a) for a in arrays], dtype="Int64"))
+
+
+def map_pixels(df: DataFrame, fn: Callable[[np.ndarray, dict], np.ndarray],
                params: tuple[str, ...] = ()) -> DataFrame:
     """Replace each image with ``fn(pixels, row)`` and refresh its shape and checksum.
 
@@ -87,23 +101,11 @@ def map_pixels(df: DataFrame, fn: Callable[[np.ndarray, pd.Series], np.ndarray],
 
     def run(batches):
         for pdf in batches:
-            hs, ws, cs, bufs, sums = [], [], [], [], []
-            for _, row in pdf.iterrows():
-                if row["pixels"] is None:
-                    hs.append(row["height"]); ws.append(row["width"]); cs.append(row["channels"])
-                    bufs.append(None); sums.append(None)
-                    continue
-                out = fn(as_array(row["pixels"], row["height"], row["width"], row["channels"]), row)
-                h, w, c = out.shape
-                hs.append(h); ws.append(w); cs.append(c)
-                bufs.append(np.ascontiguousarray(out).tobytes()); sums.append(px.checksum(out))
-            pdf = pdf.copy()
-            pdf["height"] = pd.array(hs, dtype="Int32")
-            pdf["width"] = pd.array(ws, dtype="Int32")
-            pdf["channels"] = pd.array(cs, dtype="Int32")
-            pdf["pixels"] = bufs
-            pdf["checksum"] = pd.array(sums, dtype="Int64")
-            yield pdf[names]
+            drawn = pdf[list(params)].to_dict("records") if params else [{}] * len(pdf)
+            images = zip(pdf["pixels"], pdf["height"], pdf["width"], pdf["channels"], drawn, strict=True)
+            changed = (None if row[0] is None else fn(as_array(*row[:4]), row[4]) for row in images)
+            for part, arrays in _bounded(pdf, changed, lambda array: array):
+                yield _with_pixels(part, arrays)[names]
 
     return df.mapInPandas(run, schema)
 
@@ -167,17 +169,10 @@ def tensor_values(df: DataFrame, scale: float | None = None) -> DataFrame:
 
     def run(batches):
         for pdf in batches:
-            shapes, values = [], []
-            for buf, h, w, c in zip(pdf["pixels"], pdf["height"], pdf["width"], pdf["channels"]):
-                v = np.frombuffer(buf, dtype=np.uint8).astype(np.float32)
-                if factor is not None:
-                    v = v * factor
-                shapes.append([int(h), int(w), int(c)])
-                values.append(v)
-            out = pdf.drop(columns=["pixels", "height", "width", "channels", "checksum"], errors="ignore")
-            out["shape"] = shapes
-            out["values"] = values
-            yield out[names]
+            floats = (np.frombuffer(buf, dtype=np.uint8).astype(np.float32) for buf in pdf["pixels"])
+            for part, values in _bounded(pdf, floats if factor is None else (v * factor for v in floats), lambda v: v):
+                shapes = part[["height", "width", "channels"]].astype(int).to_numpy().tolist()
+                yield part.assign(shape=pd.Series(shapes, index=part.index), values=pd.Series(values, index=part.index))[names]
 
     return df.where(F.col("pixels").isNotNull()).mapInPandas(run, schema)
 

@@ -9,12 +9,16 @@ maximum) are ever fetched, to place histogram bin edges.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import key_uniform
+from kiln.operators.ranking import running_totals
 
 NUMERIC_TYPES = ("int", "double")
 SUMMARY_TYPES = ("int", "bigint", "double")
@@ -142,48 +146,99 @@ def sampled_histograms(df: DataFrame, key: str, seed: int, fraction: float = 0.1
         (F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("estimated_n"))
 
 
+def _pair_names(df: DataFrame, cols: list[str]) -> DataFrame:
+    """pair (a's place times the number of columns, plus b's), col_a and col_b for a before b."""
+    return df.sparkSession.createDataFrame(
+        [(i * len(cols) + j, cols[i], cols[j]) for i, j in combinations(range(len(cols)), 2)], "pair int, col_a string, col_b string")
+
+
 def pairwise_density(df: DataFrame, cols=None, bins: int = 10, ranges=None) -> DataFrame:
-    """Two-dimensional bin counts for every column pair (a before b in the given order)."""
+    """Two-dimensional bin counts for every column pair (a before b in the given order).
+
+    Each task marks the bin of every value in a matrix of zeros and ones.  The product
+    of that matrix with itself holds the counts of all cells of all pairs, so a task
+    hands on one small table and not a row for each account and pair.
+    """
     cols = cols or numeric_columns(df)
     ranges = ranges or column_ranges(df, cols)
-    binned = with_bins(df, cols, ranges, bins)
-    idx = {c: i for i, c in enumerate(cols)}
-    pairs = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(f"bin_{idx[a]}").alias("bin_a"), F.col(f"bin_{idx[b]}").alias("bin_b"))
-        for a, b in combinations(cols, 2)
-    ])
-    cells = binned.select(F.inline(pairs)).where(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
-    return cells.groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("n"))
+    binned = with_bins(df, cols, ranges, bins).select(*(F.coalesce(f"bin_{i}", F.lit(0)).cast("int") for i in range(len(cols))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros((len(cols) * (bins + 1),) * 2)
+        for batch in batches:
+            marks = np.zeros((batch.num_rows, len(cells)), np.float32)
+            for i, column in enumerate(batch.columns):
+                marks[np.arange(len(marks)), i * (bins + 1) + column.to_numpy()] = 1
+            cells += marks.T @ marks  # exact: a batch has far fewer rows than float32 can count
+        a, b = np.nonzero(cells)
+        used = (a // (bins + 1) < b // (bins + 1)) & (a % (bins + 1) > 0) & (b % (bins + 1) > 0)
+        a, b = a[used], b[used]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x, t) for x, t in ((a // (bins + 1) * len(cols) + b // (bins + 1), pa.int32()), (a % (bins + 1), pa.int32()),
+                                         (b % (bins + 1), pa.int32()), (cells[a, b].astype(np.int64), pa.int64()))],
+            names=["pair", "bin_a", "bin_b", "n"])
+
+    counts = binned.mapInArrow(run, "pair int, bin_a int, bin_b int, n bigint").groupBy("pair", "bin_a", "bin_b").agg(F.sum("n").alias("n"))
+    return counts.join(F.broadcast(_pair_names(df, cols)), "pair").select("col_a", "col_b", "bin_a", "bin_b", "n")
 
 
 def pairwise_correlation(df: DataFrame, cols=None) -> DataFrame:
     """Pearson correlation for every column pair over rows where both are non-null.
 
-    Each row is unpivoted into one (pair, a, b) entry per column pair with
-    both values present, and a grouped aggregation over the pair index uses
-    the numerically stable ``covar_samp`` and ``stddev_samp``.  The group
-    count is fixed by the column count, so partial aggregation keeps the
-    shuffle to a few rows per task.  A constant column or fewer than two rows
-    give null instead of an error.
+    Each task adds up products of all columns as matrix products, and the sums of all
+    tasks are merged for each pair.  Values are taken from their column's mean, which
+    keeps the sums precise.  A constant column or fewer than two rows give null.
     """
     cols = cols or numeric_columns(df)
-    pairs = list(combinations(cols, 2))
-    entries = F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
-        for k, (a, b) in enumerate(pairs)
-    ])
-    long = df.select(F.inline(entries)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    stats = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("a", "b").alias("c"),
-        F.stddev_samp("a").alias("sa"), F.stddev_samp("b").alias("sb"))
-    r = F.try_divide(F.col("c"), F.col("sa") * F.col("sb"))
-    r = F.when(F.col("sa") * F.col("sb") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    names = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)],
-                                            "pair int, col_a string, col_b string")
-    spine = F.broadcast(names)
-    return spine.join(stats.select("pair", "n", r.alias("corr")), "pair", "left").select(
-        "col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "corr")
+    values = df.select(*(F.col(c).cast("double").alias(str(i)) for i, c in enumerate(cols)))
+    first = values.agg(*(F.coalesce(F.avg(c), F.lit(0.0)) for c in values.columns)).first()
+    centre = np.array(tuple(first))
+    sums = ["n", "a", "b", "aa", "bb", "ab"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(sums), len(cols), len(cols)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - centre
+            there = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            x[there == 0] = 0
+            total += there.T @ there, x.T @ there, there.T @ x, (x * x).T @ there, there.T @ (x * x), x.T @ x
+        a, b = np.triu_indices(len(cols), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(a * len(cols) + b, pa.int32()), *(pa.array(t[a, b]) for t in total)], names=["pair", *sums])
+
+    merged = (values.mapInArrow(run, "pair int, " + ", ".join(f"{s} double" for s in sums)).groupBy("pair")
+              .agg(*(F.sum(s).alias(s) for s in sums)))
+    n, a, b = (F.col(c) for c in ("n", "a", "b"))
+    # A column that holds one value in all rows of a pair leaves rounding errors only.
+    spread_a, spread_b = (F.col(d) - F.try_divide(s * s, n) for d, s in (("aa", a), ("bb", b)))
+    varies = (n >= 2) & (spread_a > 1e-12 * F.col("aa")) & (spread_b > 1e-12 * F.col("bb"))
+    r = F.try_divide(F.col("ab") - F.try_divide(a * b, n), F.sqrt(spread_a) * F.sqrt(spread_b))
+    return _pair_names(df, cols).join(merged, "pair", "left").select(
+        "col_a", "col_b", F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr"))
+
+
+def drift(df: DataFrame, cols: list[str], side: str, sides: tuple[str, str]) -> DataFrame:
+    """Compare the values of each column between two sets of rows, named by the column ``side``.
+
+    Columns: column_name, then null_share and mean of each side, and distance: the largest
+    gap, over all values, between the sides' shares of values up to it (the two-sample
+    Kolmogorov-Smirnov distance).  NaN stands above all numbers.  A figure without values
+    to take it from is null.
+    """
+    long = df.select(side, F.inline(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols))))
+    figures = [f(F.when(F.col(side) == s, F.col("value"))) for f in (F.count, F.avg) for s in sides]
+    rows = [F.count_if(F.col(side) == s) for s in sides]
+    summary = long.groupBy("column_name").agg(*(x.alias(f"{name}_{s}") for (name, s), x in zip(
+        [(n, s) for n in ("n", "mean", "rows") for s in sides], [*figures, *rows], strict=True)))
+    values = (long.where("value is not null").groupBy("column_name", "value")
+              .agg(*(F.count_if(F.col(side) == s).alias(f"here_{s}") for s in sides)))
+    upto = running_totals(values, ["column_name", "value"], {f"upto_{s}": f"here_{s}" for s in sides}, within="column_name")
+    shares = [F.try_divide(f"upto_{s}", f"n_{s}") for s in sides]
+    gaps = upto.join(F.broadcast(summary), "column_name").groupBy("column_name").agg(F.max(F.abs(shares[0] - shares[1])).alias("distance"))
+    return summary.join(gaps, "column_name", "left").select(
+        "column_name", *(F.try_divide(F.col(f"rows_{s}") - F.col(f"n_{s}"), f"rows_{s}").alias(f"null_share_{s}") for s in sides),
+        *(f"mean_{s}" for s in sides), "distance")
 
 
 def sample_rows(df: DataFrame, key: str, seed: int, fraction: float = 0.1) -> DataFrame:

@@ -8,6 +8,7 @@ fitted tree is the same however the input arrived.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,12 +16,16 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import key_hash
 
 
+# Cuts tried for each feature.  Minutes hold thousands of values, and Spark's default of 32 cuts misses the best ones.
+MAX_BINS = 512
+
+
 def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition by ``key`` into a fixed count and sort within partitions."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -29,10 +34,10 @@ def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> Dat
 
 def tree_pipeline(features, label: str, seed: int, max_depth: int = 5,
                   handle_invalid: str = "error") -> tuple[Pipeline, DecisionTreeClassifier]:
-    """Assembler and Gini tree (Spark's defaults: depth 5, 32 bins) as one reusable unit."""
+    """Assembler and Gini tree of Spark's default depth as one reusable unit."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid=handle_invalid)
     tree = DecisionTreeClassifier(labelCol=label, featuresCol="features", impurity="gini",
-                                  maxDepth=max_depth, maxBins=32, seed=seed)
+                                  maxDepth=max_depth, maxBins=MAX_BINS, seed=seed)
     return Pipeline(stages=[assembler, tree]), tree
 
 
@@ -93,3 +98,51 @@ def cross_validate(df: DataFrame, features, label: str, key: str, seed: int,
 
 def tree_of(model: PipelineModel):
     return model.stages[-1]
+
+
+@dataclass
+class Leaf:
+    """A leaf of a tree: the range (low, high] that each tested feature must lie in; None sets no limit."""
+
+    number: int
+    ranges: dict[str, tuple[float | None, float | None]]
+
+    def holds(self) -> Column:
+        limits = [F.lit(True)]
+        for name, (low, high) in self.ranges.items():
+            limits += [F.col(name) > low] * (low is not None) + [F.col(name) <= high] * (high is not None)
+        return functools.reduce(Column.__and__, limits)
+
+
+def saved_leaves(spark: SparkSession, path: str, features) -> list[Leaf]:
+    """The leaves of a tree pipeline saved at ``path``, from left to right.
+
+    A tree's nodes are few, 2^(depth + 1) at most, and are read from its saved form.
+    """
+    nodes = {n.id: n for n in spark.read.parquet(f"{path}/stages/*/data").collect()}
+    leaves: list[Leaf] = []
+
+    def descend(node_id: int, ranges: dict) -> None:
+        node = nodes[node_id]
+        if node.leftChild < 0:
+            leaves.append(Leaf(len(leaves), ranges))
+            return
+        name, (threshold,) = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
+        low, high = ranges.get(name, (None, None))
+        descend(node.leftChild, ranges | {name: (low, threshold)})
+        descend(node.rightChild, ranges | {name: (threshold, high)})
+
+    descend(0, {})
+    return leaves
+
+
+def with_leaf(df: DataFrame, leaves: list[Leaf]) -> DataFrame:
+    """Add the number of the one leaf whose ranges hold for each row."""
+    return df.withColumn("leaf", F.coalesce(*(F.when(leaf.holds(), F.lit(leaf.number)) for leaf in leaves)))
+
+
+def leaf_counts(df: DataFrame, leaves: list[Leaf], label: str) -> DataFrame:
+    """leaf, n_rows and n_positive of every leaf, also of those that no row falls in."""
+    found = with_leaf(df, leaves).groupBy("leaf").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(label) == 1.0).alias("n_positive"))
+    every = df.sparkSession.createDataFrame([(leaf.number,) for leaf in leaves], "leaf int")
+    return every.join(found, "leaf", "left").fillna(0)

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import session
+from kiln.functions.text import strip
 from kiln.operators import metrics, prepare, profile, trees
 from kiln.sources.tables import read_table, stored_table, table_path
 
@@ -196,6 +198,13 @@ def _model_rows(df: DataFrame) -> DataFrame:
     return prepare.complete_rows(cleaned)
 
 
+def _saved_tree(train: DataFrame, path: str) -> PipelineModel:
+    """Fit the default tree and save it at ``path``."""
+    model = trees.fit_pipeline(train, prepare.FEATURES, prepare.LABEL, prepare.KEY, SEED, max_depth=5)
+    model.write().save(path)
+    return model
+
+
 def churn_tree_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit the default tree on the training file, save it, score the test file.
 
@@ -205,8 +214,7 @@ def churn_tree_job(spark: SparkSession, root: str) -> DataFrame:
     train_raw, test_raw = _train(spark, root), _test(spark, root)
     out = session.fresh_dir(spark, "churn_tree")
     train, test = _model_rows(train_raw), _model_rows(test_raw)
-    model = trees.fit_pipeline(train, prepare.FEATURES, prepare.LABEL, prepare.KEY, SEED, max_depth=5)
-    model.write().save(os.path.join(out, "model"))
+    model = _saved_tree(train, os.path.join(out, "model"))
     scored = trees.score_table(model, test).select(prepare.KEY, prepare.LABEL, "prediction")
     scored.write.mode("errorifexists").parquet(os.path.join(out, "predictions"))
     stored = spark.read.parquet(os.path.join(out, "predictions"))
@@ -256,3 +264,52 @@ def churn_depth_tuning_job(spark: SparkSession, root: str) -> DataFrame:
         "depths": result.depths, "mean_auc": result.mean_auc, "best_depth": result.best_depth,
         "test_rows_scored": auc["n_rows"], "hard_auc": auc["auc"]})
     return stored
+
+
+def churn_tree_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The default tree as rules: each leaf's value ranges, training accounts, leavers and prediction."""
+    train, path = _model_rows(_train(spark, root)), os.path.join(session.fresh_dir(spark, "churn_rules"), "model")
+    _saved_tree(train, path)
+    leaves = trees.saved_leaves(spark, path, prepare.FEATURES)
+    ranges = spark.createDataFrame(
+        [(leaf.number, [(name, *limits) for name, limits in leaf.ranges.items()]) for leaf in leaves],
+        "leaf int, conditions array<struct<feature:string,low:double,high:double>>")
+    return ranges.join(trees.leaf_counts(train, leaves, prepare.LABEL), "leaf").select(
+        "leaf", "conditions", F.col("n_rows").alias("n_accounts"), F.col("n_positive").alias("n_churned"),
+        (F.col("n_positive") * 2 > F.col("n_rows")).cast("double").alias("prediction"))
+
+
+def churn_risk_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How many leavers and stayers among the test accounts each risk threshold of the default tree would catch.
+
+    An account's risk is the share of leavers among the training accounts in its leaf.
+    Accounts are saved with their risk.
+    """
+    train, out = _model_rows(_train(spark, root)), session.fresh_dir(spark, "churn_risk")
+    _saved_tree(train, os.path.join(out, "model"))
+    leaves = trees.saved_leaves(spark, os.path.join(out, "model"), prepare.FEATURES)
+    risks = trees.leaf_counts(train, leaves, prepare.LABEL).select("leaf", F.try_divide("n_positive", "n_rows").alias("risk"))
+    scored = trees.with_leaf(_model_rows(_test(spark, root)), leaves).join(risks, "leaf")
+    scored.select(prepare.KEY, prepare.LABEL, "risk").write.parquet(os.path.join(out, "accounts"))
+    curve = metrics.roc_curve(spark.read.parquet(os.path.join(out, "accounts")), prepare.LABEL, "risk")
+    return curve.select(F.col("rank").alias("risk_rank"), "risk", F.col("n_rows").alias("n_accounts"),
+                        F.col("n_positive").alias("n_churned"), "recall", "false_alarm_rate", "auc")
+
+
+def churn_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the values of each cleaned column lie apart between the training and the test file."""
+    return profile.drift(churn_clean(spark, root), [*prepare.FEATURES, prepare.LABEL], "source", ("train", "test"))
+
+
+def churn_region_report(spark: SparkSession, root: str) -> DataFrame:
+    """Churn rates by state and area code with subtotals, and how far chance alone would spread them."""
+    accounts = prepare.distinct_accounts(_train(spark, root)).where(F.col(prepare.LABEL).isNotNull())
+    state = F.nullif(F.upper(strip("state")), F.lit(""))
+    counts = accounts.select(state.alias("state"), "area_code", prepare.LABEL).cube("state", "area_code").agg(
+        F.grouping_id().alias("left_out"), F.count(F.lit(1)).alias("n_accounts"), F.count_if(prepare.LABEL).alias("n_churned"))
+    levels = F.element_at(F.array(*map(F.lit, ("state_area_code", "state", "area_code", "all"))), (F.col("left_out") + 1).cast("int"))
+    counts = counts.where("n_accounts > 0").withColumn("level", levels)
+    overall = counts.where("level = 'all'").select((F.col("n_churned") / F.col("n_accounts")).alias("p"))
+    return counts.crossJoin(F.broadcast(overall)).select(
+        "level", "state", "area_code", "n_accounts", "n_churned", (F.col("n_churned") / F.col("n_accounts")).alias("churn_rate"),
+        F.sqrt(F.col("p") * (1 - F.col("p")) / F.col("n_accounts")).alias("chance_spread"))

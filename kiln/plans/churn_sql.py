@@ -156,3 +156,14 @@ CHURN_CORRELATIONS = " UNION ALL ".join(_corr(a, b) for a, b in combinations(NUM
 
 CHURN_PREVIEW = (f"SELECT row_number() OVER (ORDER BY account_id)::INT AS rank, * "
                  f"FROM (SELECT * FROM {_TRAIN} ORDER BY account_id LIMIT 5)")
+
+CHURN_REGION_REPORT = f"""
+WITH a AS (SELECT nullif(upper(regexp_replace(state, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')), '') AS state, area_code, churn
+           FROM {_TRAIN} WHERE churn IS NOT NULL),
+g AS (SELECT CASE GROUPING(state) * 2 + GROUPING(area_code) WHEN 0 THEN 'state_area_code' WHEN 1 THEN 'state'
+             WHEN 2 THEN 'area_code' ELSE 'all' END AS level,
+             state, area_code, count(*) AS n_accounts, count(*) FILTER (churn) AS n_churned FROM a GROUP BY CUBE (state, area_code)),
+p AS (SELECT count(*) FILTER (churn) / count(*) AS p FROM a)
+SELECT level, state, area_code, n_accounts, n_churned, n_churned / n_accounts AS churn_rate, sqrt(p * (1 - p) / n_accounts) AS chance_spread
+FROM g, p WHERE n_accounts > 0
+"""

@@ -141,21 +141,26 @@ def image_decode(spark: SparkSession, root: str) -> DataFrame:
     return dec.select("file_id", "status", "height", "width", "channels", "checksum")
 
 
-def _current_pixels(spark, root):
-    """Decodable current files with pixels: current versions are chosen on metadata first."""
-    keys = decoded_current(spark, root).where(F.col("status") == "ok").select("file_id")
-    ev = _events(spark, root).select("file_id", "content").join(keys, "file_id", "left_semi")
-    return images.decode_images(ev.dropDuplicates(["file_id"]))
+def current_pixels(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+    """file_id and pixels of current files, each decoded once; files that do not decode are left out.
+
+    Current versions, and those among them with a file_id in ``only``, are chosen on
+    metadata.  Only their compressed bytes go on to be decoded.
+    """
+    keys = fl.file_listing(_events(spark, root)).select("file_id")
+    keys = keys if only is None else keys.join(only, "file_id", "left_semi")
+    content = _events(spark, root).select("file_id", "content").join(keys, "file_id", "left_semi").dropDuplicates(["file_id"])
+    return images.decode_images(content).where("status = 'ok'")
 
 
 def image_tensors(spark: SparkSession, root: str) -> DataFrame:
     """Each decodable current image as shape [h, w, c] and its pixel values as floats."""
-    return images.tensor_values(_current_pixels(spark, root)).select("file_id", "shape", "values")
+    return images.tensor_values(current_pixels(spark, root)).select("file_id", "shape", "values")
 
 
 def rescaled_tensors(spark: SparkSession, root: str) -> DataFrame:
     """The same tensors multiplied by 1/255."""
-    return images.tensor_values(_current_pixels(spark, root), 1.0 / 255.0).select("file_id", "shape", "values")
+    return images.tensor_values(current_pixels(spark, root), 1.0 / 255.0).select("file_id", "shape", "values")
 
 
 def resize_images(spark: SparkSession, root: str) -> DataFrame:

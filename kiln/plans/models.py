@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln import session
-from kiln.operators import images, manifests, scoring
+from kiln.functions import tensors
+from kiln.operators import images, manifests, metrics, scoring
 from kiln.plans import food, pets
 from kiln.sources import folders
 from kiln.sources.tables import read_table, table_path
@@ -22,6 +23,7 @@ FOOD_MODEL = "food_small_cnn"
 PET_MODEL = "pet_small_cnn"
 NETWORK_INPUT = 32
 CLIP = 1e-7
+PIECE = 1 << 14  # values of a tensor that one task merges at once
 
 
 def _weights(spark, root):
@@ -116,24 +118,25 @@ def shard_epochs(replicas: DataFrame) -> DataFrame:
 def merge_replicas(replicas: DataFrame) -> DataFrame:
     """Row-weighted mean of every value over the shards of each complete epoch.
 
-    Values are exploded to one row per position so that a large tensor is
-    merged by many tasks; the merged values are gathered back in position
-    order, one array per tensor.
+    Arrays are cut into pieces of ``PIECE`` values.  A task merges the shards' copies of
+    one piece, whatever the size of a tensor, and the pieces are joined in order.
     """
     key = ["run_id", "epoch", "layer_name", "param_name", "shard"]
     rows = replicas.dropDuplicates(key)
     complete = shard_epochs(rows).where("complete").select("run_id", "epoch")
     rows = rows.join(complete, ["run_id", "epoch"], "left_semi")
     tensor = ["run_id", "epoch", "layer_name", "param_name"]
-    per_tensor = rows.groupBy(*tensor).agg(F.count(F.lit(1)).cast("int").alias("n_shards"),
-                                           F.sum("n_rows").cast("bigint").alias("n_rows"))
-    values = (rows.select(*tensor, "n_rows", F.posexplode("values").alias("pos", "v"))
-              .groupBy(*tensor, "pos")
-              .agg((F.sum(F.col("n_rows") * F.col("v").cast("double")) / F.sum("n_rows")).alias("m")))
-    gathered = (values.groupBy(*tensor)
-                .agg(F.array_sort(F.collect_list(F.struct("pos", "m"))).alias("_pm"))
-                .select(*tensor, F.transform("_pm", lambda s: s["m"].cast("float")).alias("values")))
-    return per_tensor.join(gathered, tensor).select(*tensor, "n_shards", "n_rows", "values")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("values"), F.lit(1)), F.lit(PIECE))
+    pieces = rows.select(*tensor, "shard", "n_rows", "values", F.explode(starts).alias("start")).select(
+        *tensor, "start", F.struct("shard", "n_rows", F.slice("values", F.col("start"), F.lit(PIECE)).alias("part")).alias("copy"))
+    copies = pieces.groupBy(*tensor, "start").agg(F.array_sort(F.collect_list("copy")).alias("copies"))
+    total = F.aggregate("copies", F.lit(0).cast("bigint"), lambda n, copy: n + copy["n_rows"])
+    zeros = F.transform(F.col("copies")[0]["part"], lambda _: F.lit(0.0).cast("double"))
+    added = F.aggregate("copies", zeros, lambda sums, copy: F.zip_with(sums, copy["part"], lambda s, v: s + v.cast("double") * copy["n_rows"]))
+    merged = copies.select(*tensor, F.size("copies").alias("n_shards"), total.alias("n_rows"), F.struct("start", added.alias("sums")).alias("piece"))
+    return merged.groupBy(*tensor, "n_shards", "n_rows").agg(F.array_sort(F.collect_list("piece")).alias("pieces")).select(
+        *tensor, "n_shards", "n_rows",
+        F.flatten(F.transform("pieces", lambda p: F.transform(p["sums"], lambda s: (s / F.col("n_rows")).cast("float")))).alias("values"))
 
 
 def replica_weight_average(spark: SparkSession, root: str) -> DataFrame:
@@ -148,17 +151,22 @@ def replica_weight_average(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ food network scores
 
-def valid_food_pixels(spark: SparkSession, root: str) -> DataFrame:
-    """Current food files of a known class that decode with 3 channels, resized to the network input."""
-    dec = food.decoded_current(spark, root, resize_to=NETWORK_INPUT, keep_pixels=True)
-    dec = dec.where((F.col("status") == "ok") & (F.col("channels") == 3))
-    known = manifests.attach_class_index(dec, food._classes(spark, root))
-    return known.where(F.col("class_ix").isNotNull())
+def valid_food_pixels(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """Current food files of a known class that decode with 3 channels, resized to the network input.
+
+    With ``split``, only files of that split are decoded.
+    """
+    listing = food.current_listing(spark, root).select("file_id", "class_name")
+    known = manifests.attach_class_index(listing, food._classes(spark, root)).where(F.col("class_ix").isNotNull())
+    if split:
+        known = known.join(food.manifest_split(spark, root).where(F.col("split") == split), "file_id", "left_semi")
+    pixels = food.current_pixels(spark, root, known.select("file_id")).where("channels = 3")
+    return images.resize_images(pixels, NETWORK_INPUT, NETWORK_INPUT).join(known, "file_id")
 
 
-def food_scores(spark: SparkSession, root: str) -> DataFrame:
+def food_scores(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
     layers = scoring.load_layers(_weights(spark, root), FOOD_MODEL)
-    base = valid_food_pixels(spark, root).select("file_id", "class_name", "class_ix", "height", "width",
+    base = valid_food_pixels(spark, root, split).select("file_id", "class_name", "class_ix", "height", "width",
                                                   "channels", "pixels")
     return scoring.with_prediction(scoring.score_images(base, layers, "probs"))
 
@@ -178,14 +186,56 @@ def _split_scores(spark, root):
     return split.join(food_scores(spark, root), "file_id")
 
 
-def food_network_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Categorical loss and accuracy of the stored food network on the test split."""
-    scored = _split_scores(spark, root).where(F.col("split") == manifests.TEST)
+def _evaluation(scored: DataFrame) -> DataFrame:
+    """One row: n_rows, mean categorical loss and accuracy."""
     return scored.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                       F.avg(-F.log(_p_true())).alias("loss"),
                       F.avg((F.col("predicted_ix") == F.col("class_ix")).cast("double")).alias("accuracy"))
 
 
+def food_network_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Categorical loss and accuracy of the stored food network on the test split."""
+    return _evaluation(food_scores(spark, root, manifests.TEST))
+
+
+def food_class_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well the stored network finds each food class on the test split, and what it takes it for."""
+    classes = food.class_dictionary(spark, root).select("class_ix", "class_name")
+    return metrics.confusion(food_scores(spark, root, manifests.TEST).select("class_ix", "predicted_ix"), classes)
+
+
+def food_run_learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Loss and accuracy on the food test split of the merged network of every complete epoch.
+
+    Test images are decoded once and stored for all epochs.  Incomplete epochs go to a
+    report, and the merged network of each run's last complete epoch is saved.
+    """
+    out = session.fresh_dir(spark, "food_learning_curve")
+    merged_path, pixels_path = folders.join(out, "merged"), folders.join(out, "test_pixels")
+    replica_weight_average(spark, root).write.parquet(merged_path)
+    valid_food_pixels(spark, root, manifests.TEST).select("file_id", "class_ix", "height", "width", "channels", "pixels").write.parquet(pixels_path)
+    merged, pixels = spark.read.parquet(merged_path), spark.read.parquet(pixels_path)
+    base = scoring.model_rows(_weights(spark, root), FOOD_MODEL)
+    last = merged.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    _with_values(base, merged.join(last, ["run_id", "epoch"])).write.parquet(folders.join(out, "last_networks"))
+
+    curve = spark.createDataFrame([], "run_id string, epoch int, n_rows bigint, loss double, accuracy double")
+    for run in merged.select("run_id", "epoch").distinct().orderBy("run_id", "epoch").collect():
+        own = merged.where((F.col("run_id") == run.run_id) & (F.col("epoch") == run.epoch))
+        scored = scoring.score_images(pixels, scoring.load_layers(_with_values(base, own), FOOD_MODEL), "probs")
+        curve = curve.unionByName(_evaluation(scoring.with_prediction(scored)).withColumns({"run_id": F.lit(run.run_id), "epoch": F.lit(run.epoch)}))
+    return curve
+
+
+def _with_values(model: DataFrame, merged: DataFrame) -> DataFrame:
+    """A model's rows with the merged values of each run in place of its own; layers without parameters stay."""
+    names = [c for c in model.columns if c != "values"]
+    runs = merged.select("run_id", "epoch").distinct()
+    return (model.select(*names).crossJoin(F.broadcast(runs))
+            .join(merged.select("run_id", "epoch", "layer_name", "param_name", "values"), ["run_id", "epoch", "layer_name", "param_name"], "left")
+            .select("run_id", "epoch", *names, "values"))
+
+
 def network_split_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per split: accuracy, categorical loss, and per-output binary loss and accuracy."""
     scored = _split_scores(spark, root)
@@ -225,9 +275,10 @@ def named_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ pet network
 
-def pet_pixels(spark: SparkSession, root: str) -> DataFrame:
-    """Every selected pet image that decodes, as RGB at the network's input size, with its label."""
+def pet_pixels(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """Every selected pet image (of ``split`` only, if given) that decodes, as RGB at the network's input size, with its label."""
     raw = pets.selected_bytes(spark, root).select("split", "class_name", "pet_id", "content")
+    raw = raw if split is None else raw.where(F.col("split") == split)
     dec = images.decode_images(raw).where(F.col("status") == "ok").drop("status")
     dec = images.resize_images(images.to_rgb(dec), NETWORK_INPUT, NETWORK_INPUT)
     labels = pets.class_index(pets.pet_images(spark, root))
@@ -258,10 +309,20 @@ def pet_feature_extraction_job(spark: SparkSession, root: str) -> DataFrame:
     return pet_features(spark, root).select("split", "class_name", "pet_id", "label", "features")
 
 
+def feature_map_reshape(spark: SparkSession, root: str) -> DataFrame:
+    """The pet network's feature maps as nested lists [y][x][channel], and flat as the small classifier takes them."""
+    rows = scoring.model_rows(_weights(spark, root), PET_MODEL)
+    pooled = rows.where("layer_type = 'max_pool'").select("layer_ix")
+    last = scoring.layer_output_shapes(rows).join(pooled.distinct(), "layer_ix").orderBy(F.desc("layer_ix")).first()
+    maps = pet_features(spark, root).select(
+        "class_name", "pet_id", tensors.reshaped(F.col("features"), tuple(last.output_shape)).alias("feature_map"))
+    return maps.withColumn("features", tensors.flat(F.col("feature_map"), len(last.output_shape)))
+
+
 def pet_network_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Binary loss and accuracy of the full stored pet network on the test split."""
     layers = scoring.load_layers(_weights(spark, root), PET_MODEL)
-    test = pet_pixels(spark, root).where(F.col("split") == "test")
+    test = pet_pixels(spark, root, "test")
     scored = scoring.score_images(test, layers, "out")
     p = F.least(F.greatest(F.element_at("out", 1).cast("double"), F.lit(CLIP)), F.lit(1 - CLIP))
     y = F.col("label").cast("double")

@@ -11,8 +11,8 @@ One epoch is one synchronous round (``data_parallel_round``):
    value (``models.merge_replicas``) and only the merged model, whose size
    is that of the network, returns to the Spark driver for the next round.
 
-The shard count grows with the row count (``SHARD_ROWS`` rows at most per
-shard), so no group outgrows one task.  Evaluation scores rows with the
+The shard count is an argument, because it shapes the trained model: one task
+holds one shard's rows.  Evaluation scores rows with the
 broadcast model in ``mapInPandas`` and aggregates metrics in Spark.
 """
 
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import datetime
 import json
-import math
 
 import numpy as np
 import pandas as pd
@@ -38,8 +37,7 @@ from kiln.sources import folders
 from kiln.sources.tables import read_table, table_path
 
 SEED = 42
-SHARD_ROWS = 20_000
-MIN_SHARDS = 4
+NUM_SHARDS = 4  # copies trained side by side; more shards train larger collections, and give another model
 
 # Training and scoring both feed networks pixel values from 0 to 1.
 PIXEL_SCALE = 1.0 / 255.0
@@ -101,12 +99,8 @@ def with_values(layers: list[dict], values: dict[tuple[str, str], np.ndarray]) -
     return out
 
 
-def n_shards_for(n_rows: int) -> int:
-    return max(MIN_SHARDS, math.ceil(n_rows / SHARD_ROWS))
-
-
-def with_shards(df: DataFrame, keys: list[str], n_rows: int, seed: int = SEED) -> DataFrame:
-    return df.withColumn("shard", F.pmod(key_hash(keys, seed, "train-shard"), F.lit(n_shards_for(n_rows))).cast("int"))
+def with_shards(df: DataFrame, keys: list[str], num_shards: int = NUM_SHARDS, seed: int = SEED) -> DataFrame:
+    return df.withColumn("shard", F.pmod(key_hash(keys, seed, "train-shard"), F.lit(num_shards)).cast("int"))
 
 
 def _inputs(pdf: pd.DataFrame, kind: str) -> np.ndarray:
@@ -272,16 +266,15 @@ def food_rows(spark: SparkSession, root: str, caps=None) -> DataFrame:
     return small.withColumn("target", F.col("class_ix"))
 
 
-def _train_rows(df: DataFrame, keys: list[str], epoch_seed: int = SEED) -> DataFrame:
-    n = df.count()
-    return with_shards(df, keys, n).withColumn("order_key", key_hash(keys, epoch_seed, "order"))
+def _train_rows(df: DataFrame, keys: list[str], num_shards: int = NUM_SHARDS, epoch_seed: int = SEED) -> DataFrame:
+    return with_shards(df, keys, num_shards).withColumn("order_key", key_hash(keys, epoch_seed, "order"))
 
 
 def food_cnn_training_job(spark: SparkSession, root: str, epochs: int = 5, batch_size: int = 5,
-                          lr: float = 1e-3) -> DataFrame:
+                          lr: float = 1e-3, num_shards: int = NUM_SHARDS) -> DataFrame:
     """Train the 101-class network data-parallel on the prepared train samples; evaluate on test each epoch."""
     rows = session.reliable_checkpoint(food_rows(spark, root))
-    train = _train_rows(rows.where(F.col("split") == manifests.TRAIN), ["file_id"])
+    train = _train_rows(rows.where(F.col("split") == manifests.TRAIN), ["file_id"], num_shards)
     test = rows.where(F.col("split") == manifests.TEST)
     run_dir = session.fresh_dir(spark, "food_cnn_training")
     _, history = fit(train, fresh_layers(FOOD_ARCHITECTURE), range(1, epochs + 1), "food_cnn", run_dir,
@@ -390,7 +383,7 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
 AUG_EPOCHS, AUG_STEPS, AUG_BATCH = 10, 100, 32
 
 
-def pet_augmented_cnn_job(spark: SparkSession, root: str) -> DataFrame:
+def pet_augmented_cnn_job(spark: SparkSession, root: str, num_shards: int = NUM_SHARDS) -> DataFrame:
     """Binary network trained on freshly augmented batches, 10 epochs of 100 steps, validated each epoch.
 
     Each epoch's steps come from ``pets.minibatches``; the samples of every
@@ -405,7 +398,6 @@ def pet_augmented_cnn_job(spark: SparkSession, root: str) -> DataFrame:
     train = base.where(F.col("split") == "train")
     val = images.resize_images(base.where(F.col("split") == "validation"), NETWORK_INPUT, NETWORK_INPUT)
     run_dir = session.fresh_dir(spark, "pet_augmented_cnn")
-    n_shards = n_shards_for(AUG_STEPS * AUG_BATCH)
 
     def rows_for_epoch(epoch: int) -> DataFrame:
         steps = plan.where(F.col("epoch") == epoch)
@@ -414,7 +406,7 @@ def pet_augmented_cnn_job(spark: SparkSession, root: str) -> DataFrame:
             drawn, ["_k", "epoch"], pets.SEED, rotation_range=pets.ROTATION_RANGE, shift_range=pets.SHIFT_RANGE,
             shear_range=pets.SHEAR_RANGE, zoom_range=pets.ZOOM_RANGE, tag="train-augment"))
         small = images.resize_images(aug, NETWORK_INPUT, NETWORK_INPUT)
-        return (small.withColumn("shard", F.pmod(F.col("step"), F.lit(n_shards)).cast("int"))
+        return (small.withColumn("shard", F.pmod(F.col("step"), F.lit(num_shards)).cast("int"))
                 .withColumn("order_key", F.col("step") * F.lit(1 << 32) + key_hash(keys, epoch, "order")))
 
     _, history = fit(train, fresh_layers(PET_ARCHITECTURE), range(1, AUG_EPOCHS + 1), "pet_augmented_cnn", run_dir,

@@ -8,25 +8,40 @@ read file bytes for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.text import class_from_path, file_from_path, strip
+from kiln.session import reliable_checkpoint
 
 
-def line_scan(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """Lines of the text files at ``path``, stripped of white space at both ends; blank lines stay.
+def line_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path``, stripped of white space at both ends; blank lines stay."""
+    return spark.read.text(path).select(strip("value").alias("line"))
 
-    With ``numbered`` each file is read whole and its lines get their 0-based
-    position as ``line_no`` beside the file ``path``; meant for small files
-    such as class lists and manifests, where the position is the meaning.
+
+def numbered_lines(spark: SparkSession, path: str, by_folder: bool = False) -> DataFrame:
+    """Every line of the text files at ``path`` with its 0-based position in its file.
+
+    Columns: file, position, text (stripped as in ``line_scan``), and the partition columns
+    that the folder names hold.  A line ends at LF, CR LF or a lone CR, and nothing
+    follows the last line end.  Large files are read by many tasks: lines are counted
+    for each part of a file, and the counts of earlier parts are added.  With
+    ``by_folder`` the files of a folder count as one text, in order of their names,
+    which is how a sorted table is written; ``file`` is then the folder.
     """
-    if not numbered:
-        return spark.read.text(path).select(strip("value").alias("line"))
-    whole = spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name())
-    lines = F.split(F.regexp_replace("value", r"(\r?\n)$", ""), r"\r?\n")
-    return (whole.select("path", F.posexplode(lines).alias("line_no", "raw"))
-            .select("path", F.col("line_no").cast("int"), strip("raw").alias("line")))
+    lines = spark.read.text(path)
+    kept = [c for c in lines.columns if c != "value"]
+    file = F.col("_metadata.file_path")
+    group = F.regexp_replace(file, "/[^/]*$", "") if by_folder else file
+    # Row numbers only hold for one reading, so the lines are stored before their parts are counted.
+    lines = reliable_checkpoint(lines.select(
+        *kept, group.alias("file"), strip("value").alias("text"), F.monotonically_increasing_id().alias("row"),
+        F.struct(F.length(file).alias("digits"), file.alias("name"), F.col("_metadata.file_block_start").alias("start")).alias("part")))
+    parts = lines.groupBy("file", "part").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("file", "part", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(parts, ["file", "part"]).select(*kept, "file", (F.col("row") + F.col("shift")).alias("position"), "text")
 
 
 def list_class_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:

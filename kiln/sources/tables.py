@@ -69,9 +69,3 @@ def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` with the columns and types that its own files state."""
     return spark.read.parquet(table_path(root, name))
 
-
-def csv_scan(spark: SparkSession, path: str, header: bool = True, schema: str | None = None) -> DataFrame:
-    """Read CSV files with a header; types are inferred unless a schema is given."""
-    reader = spark.read.option("header", header)
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv(path)

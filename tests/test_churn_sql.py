@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kiln.plans import churn, churn_sql
-from conftest import assert_same_as_sql
+from sql_comparison import assert_same_as_sql
 
 CASES = [
     (churn.churn_schema_report, churn_sql.CHURN_SCHEMA_REPORT),
@@ -21,6 +21,7 @@ CASES = [
     (churn.churn_pair_density, churn_sql.CHURN_PAIR_DENSITY),
     (churn.churn_correlations, churn_sql.CHURN_CORRELATIONS),
     (churn.churn_preview, churn_sql.CHURN_PREVIEW),
+    (churn.churn_region_report, churn_sql.CHURN_REGION_REPORT),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kiln.plans import food, food_sql
-from conftest import assert_same_as_sql
+from sql_comparison import assert_same_as_sql
 
 CASES = [
     (food.class_dictionary, food_sql.CLASS_DICTIONARY),

@@ -17,8 +17,6 @@ def test_line_scan(spark, tmp_path):
     text = "apple_pie\n  baby_back_ribs \r\n\nbaklava\n"
     f = tmp_path / "classes.txt"
     f.write_text(text)
-    got = [(r.line_no, r.line) for r in files.line_scan(spark, str(f), numbered=True).orderBy("line_no").collect()]
-    assert got == [(0, "apple_pie"), (1, "baby_back_ribs"), (2, ""), (3, "baklava")]
     plain = sorted(r.line for r in files.line_scan(spark, str(f)).collect())
     assert plain == sorted(["apple_pie", "baby_back_ribs", "", "baklava"])
 
