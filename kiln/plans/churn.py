@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kiln import session
 from kiln.functions.text import strip
 from kiln.operators import metrics, prepare, profile, trees
-from kiln.sources.tables import read_table, stored_table, table_path
+from kiln.sources.tables import read_table, stored_table
 
 SEED = 42
 SAMPLE_FRACTION = 0.1
