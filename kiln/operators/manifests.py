@@ -65,6 +65,24 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             .select("listed_in", "line_no", "line", "reason"))
 
 
+def split_exceptions(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files and manifest lines that a split by exclusion treats unusually: source, item_id, category, text.
+
+    Files (file_id, path, class_name, file_name) are ``rejected`` if no folder can hold their
+    name, ``leaked`` into both splits if no manifest lists them, and ``dropped`` from both if
+    two do.  Lines are ``malformed`` if they do not parse.  ``text`` is the path or the raw line.
+    """
+    listed = parse_manifest(lines).groupBy("class_name", "file_name").agg(F.count_distinct("listed_in").alias("lists"))
+    unusable = F.lit(False)
+    for name in ("class_name", "file_name"):
+        unusable = unusable | F.coalesce(F.col(name), F.lit("")).isin("", ".", "..")
+    category = F.when(unusable, "rejected").when(F.col("lists").isNull(), "leaked").when(F.col("lists") > 1, "dropped")
+    found = files.join(listed, ["class_name", "file_name"], "left").select(
+        F.lit("file").alias("source"), F.col("file_id").alias("item_id"), category.alias("category"), F.col("path").alias("text"))
+    bad = malformed_lines(lines).select("listed_in", "line_no", F.lit("malformed").alias("category"), "line")
+    return found.where("category is not null").union(bad)
+
+
 def group_manifest(entries: DataFrame) -> DataFrame:
     """File names per manifest and class in line order, repeats kept.
 

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import key_uniform
@@ -257,10 +257,18 @@ def first_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.orderBy(key)))
 
 
-def to_text(col, data_type: str):
-    """Render a value as display text: doubles keep a digit after the point, booleans lower case."""
-    c = F.col(f"`{col}`")
-    return c.cast("string")
+def to_text(col: str, data_type: str) -> Column:
+    """A value as display text: doubles in plain digits with at least one after the point, booleans lower case."""
+    text = F.col(f"`{col}`").cast("string")
+    if data_type not in ("double", "float"):
+        return text
+    # Very large and very small numbers come as 1.5E10; their shortest digits are kept and the point is moved.
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).cast("int")
+    sign, digits = F.regexp_extract(text, "^-?", 0), F.regexp_replace(text, r"\.0E.*|E.*|[-.]", "")
+    whole = F.rpad(digits, F.greatest(F.length(digits), power + 2), "0")
+    large = F.concat(sign, F.substring(whole, F.lit(1), power + 1), F.lit("."), F.substring(whole, power + 2, F.length(whole)))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~text.contains("E"), text).when(power > 0, large).otherwise(small)
 
 
 def preview_transposed(df: DataFrame, key: str, n: int = 5) -> DataFrame:

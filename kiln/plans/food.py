@@ -111,6 +111,11 @@ def manifest_leak_report(spark: SparkSession, root: str) -> DataFrame:
     return manifests.leak_report(listing, _entries(spark, root))
 
 
+def food_split_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every file and manifest line that the split by manifests leaks, drops, rejects or cannot parse."""
+    return manifests.split_exceptions(current_listing(spark, root), read_table(spark, root, "manifest_lines"))
+
+
 def _indexed(spark, root, listing):
     return manifests.attach_class_index(listing, _classes(spark, root))
 

@@ -78,3 +78,12 @@ ONE_HOT_LABELS = f"""WITH {CURRENT_FILES}, {DICTIONARY}
 SELECT file_id, class_ix,
        list_transform(range(101), lambda i: CASE WHEN i = class_ix THEN 1.0 ELSE 0.0 END)::FLOAT[] AS one_hot
 FROM cur JOIN dict USING (class_name)"""
+
+FOOD_SPLIT_REPORTS = f"""WITH {CURRENT_FILES}, {ENTRIES}, {FLAGS},
+files AS (SELECT 'file' AS source, file_id AS item_id, path AS text,
+                 CASE WHEN coalesce(class_name, '') IN ('', '.', '..') OR coalesce(file_name, '') IN ('', '.', '..') THEN 'rejected'
+                      WHEN NOT in_tr AND NOT in_te THEN 'leaked' WHEN in_tr AND in_te THEN 'dropped' END AS category FROM flagged)
+SELECT source, item_id, category, text FROM files WHERE category IS NOT NULL
+UNION ALL
+SELECT listed_in, line_no, 'malformed', line FROM manifest_lines JOIN stripped USING (listed_in, line_no)
+WHERE length(s) - length(replace(s, '/', '')) <> 1"""

@@ -87,3 +87,10 @@ def test_reshape_keeps_every_value_or_fails(spark):
     assert row.t == np.arange(24.0).reshape(2, 3, 4).tolist() and row.v == list(range(24))
     with pytest.raises(Exception, match="tensor of shape"):
         df.select(tensors.reshaped(F.col("v"), (5, 5))).collect()
+
+
+def test_numbers_as_plain_digits(spark):
+    values = {1.5e10: "15000000000.0", 1e7: "10000000.0", -12345678.25: "-12345678.25", 1e-4: "0.0001", -2.5e-7: "-0.00000025",
+              242.9: "242.9", 9999.0: "9999.0", 0.0: "0.0", 1e22: "1" + "0" * 22 + ".0", None: None}
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert [r[0] for r in df.select(profile.to_text("x", "double")).collect()] == list(values.values())

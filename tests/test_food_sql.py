@@ -17,6 +17,7 @@ CASES = [
     (food.manifest_leak_report, food_sql.MANIFEST_LEAK_REPORT),
     (food.attach_class_index, food_sql.ATTACH_CLASS_INDEX),
     (food.one_hot_labels, food_sql.ONE_HOT_LABELS),
+    (food.food_split_reports, food_sql.FOOD_SPLIT_REPORTS),
 ]
 
 
