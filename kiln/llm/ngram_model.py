@@ -109,7 +109,7 @@ class NgramModel:
             there = _mapped(f"{self.folder}/pairs-{shard}", "<u8")
             if len(there):
                 at = np.minimum(np.searchsorted(there, keys[own]), len(there) - 1)
-                found[own] = np.where(there[at] == keys[own], _mapped(f"{self.folder}/pair-counts-{shard}", "<u4")[at], 0)
+                found[own] = np.where(there[at] == keys[own], _mapped(f"{self.folder}/pair-counts-{shard}", "<i8")[at], 0)
         out = np.empty_like(found)
         out[order] = found
         return out
@@ -121,7 +121,7 @@ class NgramModel:
         cuts = np.searchsorted(known >> RANGE_BITS, np.arange((self.n_words >> RANGE_BITS) + 2))
         for part in np.flatnonzero(np.diff(cuts)):
             own = known[cuts[part]:cuts[part + 1]]
-            numbers = _mapped(f"{self.folder}/numbers-{part}", "<u4").reshape(-1, 5)
+            numbers = _mapped(f"{self.folder}/numbers-{part}", "<i8").reshape(-1, 5)
             inside = own < self.n_words
             out[cuts[part]:cuts[part + 1]][inside] = numbers[own[inside] & (1 << RANGE_BITS) - 1]
         return out[back]
@@ -245,12 +245,12 @@ def _count_pairs(texts: DataFrame, model: NgramModel) -> None:
         pairs, counts = _summed(np.concatenate(keys), np.frombuffer(b"".join(rows["counts"]), "<u4").astype(np.int64))
         shard = int(rows["shard"].iloc[0])
         write_bytes(f"{folder}/pairs-{shard}", pairs.tobytes())
-        write_bytes(f"{folder}/pair-counts-{shard}", counts.astype("<u4").tobytes())
+        write_bytes(f"{folder}/pair-counts-{shard}", counts.tobytes())
         ones = np.ones(len(pairs), np.int64)
         contexts = _summed(pairs >> np.uint64(32), counts, *(c.astype(np.int64) for c in (counts == 1, counts == 2, counts >= 3)))
         words, befores = _summed(pairs & np.uint64(0xFFFFFFFF), ones)
         ids = np.concatenate([contexts[0], words]).astype(np.int64)
-        numbers = np.zeros((len(ids), 5), "<u4")
+        numbers = np.zeros((len(ids), 5), "<i8")
         numbers[:len(contexts[0]), :4] = np.column_stack(contexts[1:])
         numbers[len(contexts[0]):, 4] = befores
         order = np.argsort(ids, kind="stable")
@@ -269,8 +269,8 @@ def _count_pairs(texts: DataFrame, model: NgramModel) -> None:
         total = np.zeros((min(1 << RANGE_BITS, model.n_words - (part << RANGE_BITS)), 5), np.int64)
         for ids, numbers in zip(rows["ids"], rows["numbers"], strict=True):
             at = np.frombuffer(ids, "<u4") & np.uint32((1 << RANGE_BITS) - 1)
-            np.add.at(total, at, np.frombuffer(numbers, "<u4").reshape(5, -1).T)
-        write_bytes(f"{folder}/numbers-{part}", total.astype("<u4").tobytes())
+            np.add.at(total, at, np.frombuffer(numbers, "<i8").reshape(5, -1).T)
+        write_bytes(f"{folder}/numbers-{part}", total.tobytes())
         low = [int((total[:, 4] == k).sum()) for k in (1, 2, 3, 4)] + [int((total[:, 4] >= 3).sum())]
         return pd.DataFrame({"often": [np.sum(rows["often"].tolist(), axis=0).tolist()], "low": [low], "pairs": [int(rows["pairs"].sum())]})
 
