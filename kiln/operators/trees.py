@@ -9,6 +9,7 @@ fitted tree is the same however the input arrived.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import key_hash
+from kiln.operators import metrics
+from kiln.operators.ranking import beside_another
 
 
 # Cuts tried for each feature.  Minutes hold thousands of values, and Spark's default of 32 cuts misses the best ones.
@@ -106,11 +109,13 @@ class Leaf:
 
     number: int
     ranges: dict[str, tuple[float | None, float | None]]
+    prediction: float = 0.0
 
-    def holds(self) -> Column:
+    def holds(self, column: Callable[[str], Column] = F.col) -> Column:
+        """Whether a row falls in this leaf; ``column`` gives the value of a feature."""
         limits = [F.lit(True)]
         for name, (low, high) in self.ranges.items():
-            limits += [F.col(name) > low] * (low is not None) + [F.col(name) <= high] * (high is not None)
+            limits += [column(name) > low] * (low is not None) + [column(name) <= high] * (high is not None)
         return functools.reduce(Column.__and__, limits)
 
 
@@ -125,7 +130,7 @@ def saved_leaves(spark: SparkSession, path: str, features) -> list[Leaf]:
     def descend(node_id: int, ranges: dict) -> None:
         node = nodes[node_id]
         if node.leftChild < 0:
-            leaves.append(Leaf(len(leaves), ranges))
+            leaves.append(Leaf(len(leaves), ranges, node.prediction))
             return
         name, (threshold,) = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
         low, high = ranges.get(name, (None, None))
@@ -146,3 +151,22 @@ def leaf_counts(df: DataFrame, leaves: list[Leaf], label: str) -> DataFrame:
     found = with_leaf(df, leaves).groupBy("leaf").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(label) == 1.0).alias("n_positive"))
     every = df.sparkSession.createDataFrame([(leaf.number,) for leaf in leaves], "leaf int")
     return every.join(found, "leaf", "left").fillna(0)
+
+
+def shuffled_aucs(df: DataFrame, leaves: list[Leaf], features, label: str, key: str, seed: int) -> DataFrame:
+    """feature, auc and auc_drop: how a 0/1 tree's AUC falls when one feature's values are shuffled over the rows.
+
+    Every row is paired with another one and takes one feature at a time from it, so one
+    sort and one join serve all features, and a single pass counts all outcomes.
+    """
+    def predicted(shuffled: str | None = None) -> Column:
+        hits = [leaf.holds(lambda name: F.col(f"other.{name}" if name == shuffled else name)) for leaf in leaves if leaf.prediction == 1.0]
+        return functools.reduce(Column.__or__, hits, F.lit(False)).cast("double")
+
+    used = {name for leaf in leaves for name in leaf.ranges}
+    tried = [name for name in features if name in used]
+    paired = beside_another(df.select(key, label, *features), key, features, seed)
+    scored = paired.select(label, predicted().alias("plain"), *(predicted(name).alias(f"shuffled_{name}") for name in tried))
+    aucs = scored.agg(*(metrics.hard_auc_aggs(label, c)[1].alias(c) for c in scored.columns[1:]))
+    rows = F.array(*(F.struct(F.lit(name).alias("feature"), F.col(f"shuffled_{name}" if name in used else "plain").alias("auc")) for name in features))
+    return aucs.select("plain", F.explode(rows).alias("row")).select("row.feature", "row.auc", (F.col("plain") - F.col("row.auc")).alias("auc_drop"))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from kiln import session
 from kiln.functions.text import strip
-from kiln.operators import metrics, prepare, profile, trees
-from kiln.sources.tables import read_table, stored_table
+from kiln.operators import comparison, metrics, prepare, profile, trees
+from kiln.sources.tables import read_table, stored_table, stream_table
+from kiln.streaming import accounts
 
 SEED = 42
 SAMPLE_FRACTION = 0.1
@@ -296,6 +297,40 @@ def churn_risk_curve(spark: SparkSession, root: str) -> DataFrame:
                         F.col("n_positive").alias("n_churned"), "recall", "false_alarm_rate", "auc")
 
 
+def churn_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much worse the default tree scores the test accounts when one feature's values are shuffled among them."""
+    path = os.path.join(session.fresh_dir(spark, "churn_importance"), "model")
+    _saved_tree(_model_rows(_train(spark, root)), path)
+    leaves = trees.saved_leaves(spark, path, prepare.FEATURES)
+    return trees.shuffled_aucs(_model_rows(_test(spark, root)), leaves, prepare.FEATURES, prepare.LABEL, prepare.KEY, SEED)
+
+
+def churn_model_comparison_job(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the single tree with a forest, boosted trees and logistic regression, and save the best of them.
+
+    All are measured on the same three folds of the training file, which are stored, and on
+    the test file.  The model with the highest mean over the folds is chosen.
+    """
+    out = session.fresh_dir(spark, "churn_comparison")
+    train = trees.stable_layout(trees.assign_folds(_model_rows(_train(spark, root)), prepare.KEY, SEED), prepare.KEY)
+    train.select(prepare.KEY, "fold").write.parquet(os.path.join(out, "folds"))
+    kinds = comparison.classifiers(prepare.FEATURES, prepare.LABEL, SEED)
+    compared = comparison.compare(train, _model_rows(_test(spark, root)), kinds, prepare.LABEL)
+    chosen = comparison.best(compared)
+    chosen.model.write().save(os.path.join(out, "model"))
+    return spark.createDataFrame([(c.name, c.cv_auc, c.test_auc, c is chosen) for c in compared],
+                                 "model string, cv_auc double, test_auc double, chosen boolean")
+
+
+def churn_scoring_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Score every account of the test file as a stream of lines, with medians in place of missing values."""
+    out = session.fresh_dir(spark, "churn_scoring")
+    scorer, scores = os.path.join(out, "scorer"), os.path.join(out, "scores")
+    accounts.save_scorer(_train(spark, root), scorer)
+    accounts.score_arrivals(stream_table(spark, root, "churn_test"), scorer, scores, os.path.join(out, "checkpoint"))
+    return spark.read.schema(accounts.SCORES_SCHEMA).parquet(scores)
+
+
 def churn_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """How far the values of each cleaned column lie apart between the training and the test file."""
     return profile.drift(churn_clean(spark, root), [*prepare.FEATURES, prepare.LABEL], "source", ("train", "test"))

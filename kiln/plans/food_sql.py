@@ -87,3 +87,19 @@ SELECT source, item_id, category, text FROM files WHERE category IS NOT NULL
 UNION ALL
 SELECT listed_in, line_no, 'malformed', line FROM manifest_lines JOIN stripped USING (listed_in, line_no)
 WHERE length(s) - length(replace(s, '/', '')) <> 1"""
+
+
+# A run's cut is the last weight copy of its last epoch that every shard reported.
+FOOD_RUN_DATA_CHANGES = """WITH expected AS (SELECT run_id, count(DISTINCT shard) AS n FROM replica_weights GROUP BY run_id),
+whole AS (SELECT run_id, epoch, max(written_at) AS cut FROM replica_weights JOIN expected USING (run_id)
+          GROUP BY run_id, epoch, n HAVING count(DISTINCT shard) = n),
+cuts AS (SELECT run_id, cut FROM whole QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY epoch DESC) = 1),
+events AS (SELECT DISTINCT file_id, path, modified_at, listed_at FROM image_files),
+now AS (SELECT path, file_id FROM events
+        QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, listed_at DESC, file_id DESC) = 1),
+old AS (SELECT run_id, path, file_id FROM events JOIN cuts ON listed_at <= cut
+        QUALIFY row_number() OVER (PARTITION BY run_id, path ORDER BY modified_at DESC, listed_at DESC, file_id DESC) = 1),
+both_times AS (SELECT run_id, path, now.file_id FROM now CROSS JOIN cuts)
+SELECT run_id, path, CASE WHEN old.file_id IS NULL THEN 'added' ELSE 'replaced' END AS change,
+       both_times.file_id, old.file_id AS old_file_id
+FROM both_times LEFT JOIN old USING (run_id, path) WHERE old.file_id IS DISTINCT FROM both_times.file_id"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kiln import session
 from kiln.functions import tensors
 from kiln.operators import images, manifests, metrics, scoring
+from kiln.operators.files import VERSION_ORDER, current_files
 from kiln.plans import food, pets
 from kiln.sources import folders
 from kiln.sources.tables import read_table, table_path
@@ -149,6 +150,25 @@ def replica_weight_average(spark: SparkSession, root: str) -> DataFrame:
     return merge_replicas(replicas)
 
 
+def food_run_data_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Food files added or replaced since the last complete epoch of each training run.
+
+    Only events listed after that epoch's last weight copy can change what a path holds, so
+    runs meet the current files by that time alone; older versions are then looked up by path.
+    """
+    replicas = read_table(spark, root, "replica_weights").select("run_id", "epoch", "shard", "written_at")
+    last = shard_epochs(replicas).where("complete").groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    cuts = replicas.join(last, ["run_id", "epoch"]).groupBy("run_id").agg(F.max("written_at").alias("cut"))
+    events = read_table(spark, root, "image_files").select("path", *VERSION_ORDER)
+    now = current_files(events).select("path", "file_id", "listed_at")
+    changed = now.join(cuts, F.col("listed_at") > F.col("cut")).select("run_id", "cut", "path", "file_id")
+    older = events.withColumnsRenamed({"file_id": "old_id", "path": "old_path"})
+    before = F.max_by("old_id", F.struct("modified_at", "listed_at", "old_id")).alias("old_file_id")
+    found = changed.join(older, (F.col("path") == F.col("old_path")) & (F.col("listed_at") <= F.col("cut")), "left")
+    return found.groupBy("run_id", "path", "file_id").agg(before).select(
+        "run_id", "path", F.when(F.col("old_file_id").isNull(), "added").otherwise("replaced").alias("change"), "file_id", "old_file_id")
+
+
 # ------------------------------------------------------------ food network scores
 
 def valid_food_pixels(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
@@ -186,7 +206,7 @@ def _split_scores(spark, root):
     return split.join(food_scores(spark, root), "file_id")
 
 
-def _evaluation(scored: DataFrame) -> DataFrame:
+def evaluation(scored: DataFrame) -> DataFrame:
     """One row: n_rows, mean categorical loss and accuracy."""
     return scored.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                       F.avg(-F.log(_p_true())).alias("loss"),
@@ -195,7 +215,7 @@ def _evaluation(scored: DataFrame) -> DataFrame:
 
 def food_network_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     """Categorical loss and accuracy of the stored food network on the test split."""
-    return _evaluation(food_scores(spark, root, manifests.TEST))
+    return evaluation(food_scores(spark, root, manifests.TEST))
 
 
 def food_class_report(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +243,7 @@ def food_run_learning_curve(spark: SparkSession, root: str) -> DataFrame:
     for run in merged.select("run_id", "epoch").distinct().orderBy("run_id", "epoch").collect():
         own = merged.where((F.col("run_id") == run.run_id) & (F.col("epoch") == run.epoch))
         scored = scoring.score_images(pixels, scoring.load_layers(_with_values(base, own), FOOD_MODEL), "probs")
-        curve = curve.unionByName(_evaluation(scoring.with_prediction(scored)).withColumns({"run_id": F.lit(run.run_id), "epoch": F.lit(run.epoch)}))
+        curve = curve.unionByName(evaluation(scoring.with_prediction(scored)).withColumns({"run_id": F.lit(run.run_id), "epoch": F.lit(run.epoch)}))
     return curve
 
 

@@ -23,6 +23,8 @@ import json
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField,
@@ -339,6 +341,33 @@ def food_training_resume(spark: SparkSession, root: str) -> DataFrame:
                                  "epoch int, n_rows bigint, train_loss double")
 
 
+def food_head_training_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train a new classifier on the stored food network's frozen features and score the test split with it.
+
+    The features of every usable image are written once for each split it is in.  The new
+    classifier is a multinomial logistic regression over all food classes.  It is saved, and
+    its loss and accuracy on the test split go to a report.
+    """
+    out = session.fresh_dir(spark, "food_head")
+    layers = scoring.load_layers(read_table(spark, root, "model_weights"), models.FOOD_MODEL)
+    pixels = models.valid_food_pixels(spark, root).select("file_id", "class_ix", "height", "width", "channels", "pixels")
+    splits = food.manifest_split(spark, root).select("file_id", "split")
+    scoring.score_images(pixels, layers, "features", upto="flatten").join(splits, "file_id").write.parquet(folders.join(out, "features"))
+    rows = spark.read.parquet(folders.join(out, "features")).withColumn("vector", array_to_vector("features"))
+    head = LogisticRegression(featuresCol="vector", labelCol="class_ix", family="multinomial", regParam=0.01, maxIter=100)
+    head = head.fit(rows.where(F.col("split") == manifests.TRAIN))
+    head.write().save(folders.join(out, "classifier"))
+    # Classes after the last one met in training have no output of their own.
+    n_classes = food.class_dictionary(spark, root).agg(F.max("class_ix")).first()[0] + 1
+    unmet = F.array_repeat(F.lit(0.0).cast("float"), max(0, n_classes - head.numClasses))
+    scored = head.transform(rows.where(F.col("split") == manifests.TEST)).select(
+        "file_id", "class_ix", F.concat(vector_to_array("probability", "float32"), unmet).alias("probs"))
+    scoring.with_prediction(scored).write.parquet(folders.join(out, "test_scores"))
+    stored = spark.read.parquet(folders.join(out, "test_scores"))
+    session.write_report(folders.join(out, "report.json"), models.evaluation(stored).first().asDict())
+    return stored
+
+
 # ------------------------------------------------------------ pet networks
 
 HEAD_EPOCHS, HEAD_BATCH, HEAD_LR = 10, 20, 2e-5

@@ -65,6 +65,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of table ``name`` as a stream of its files, which may be a single file or a folder that more are added to."""
+    # Spark takes a plain path of a stream to be a folder, but a pattern may name a file.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(root, f"{{{name}}}"))
+
+
 def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` with the columns and types that its own files state."""
     return spark.read.parquet(table_path(root, name))
