@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from kiln.llm import tokens
 from kiln.llm.common import text_slices, written
 
-PARTNERS = 64  # fuller bins that the search offers to each bin it tries to empty
-
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     """Bins of item numbers: each item, largest first, goes where it leaves the least room."""
@@ -78,40 +76,64 @@ def _lengths(items: list[int], sizes: list[int], twice: bool) -> tuple[int, ...]
 def local_search(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
     """Empty the least filled bins into others until no exchange is left; never uses more bins.
 
-    Each bin is offered its ``PARTNERS`` fullest partners with room.  A pair of bins
-    whose lengths and room were tried before in vain is not tried again.
+    Each bin may exchange with every fuller one.  ``takes`` tells, for each total of one or
+    two lengths, which bins it fills further, for nothing or for one piece back.  A bin
+    without an exchange is so passed over without trying the others one by one.
     """
     fill = [sum(sizes[i] for i in items) for items in bins]
     given = [_lengths(items, sizes, True) for items in bins]
     taken = [_lengths(items, sizes, False) for items in bins]
-    vain: set[tuple] = set()
+    spare = sum(capacity - f for f in fill if f)  # under one capacity: no bin could be emptied
     changed = True
-    while changed:
+    while changed and spare >= capacity:
         changed = False
         part = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))
-        if not part or sum(capacity - fill[b] for b in part[1:]) < fill[part[0]]:
-            break  # not even the least filled bin could be emptied
+        takes = np.zeros((capacity + 1, len(part)), dtype=bool)
+        for at, b in enumerate(part):
+            _note_totals(takes[:, at], taken[b], capacity - fill[b])
+        takers = takes.sum(axis=1)  # how many bins after the current one take each total
+        vain: set[tuple] = set()  # lengths of bins that found no exchange since the last one made
         for at, giver in enumerate(part):
-            partners = [b for b in part[max(at + 1, len(part) - PARTNERS):] if fill[giver] <= fill[b] < capacity]
-            for taker in reversed(partners):
-                while bins[giver] and fill[giver] <= fill[taker]:
-                    tried = given[giver], taken[taker], capacity - fill[taker]
-                    move = None if tried in vain else _best_exchange(*tried)
-                    if move is None:
-                        vain.add(tried)
-                        break
-                    for source, target, lengths in ((giver, taker, move[0]), (taker, giver, move[1:])):
-                        for length in filter(None, lengths):
-                            item = next(i for i in bins[source] if sizes[i] == length)
-                            bins[source].remove(item)
-                            bins[target].append(item)
-                    for b in (giver, taker):
-                        fill[b] = sum(sizes[i] for i in bins[b])
-                        given[b], taken[b] = _lengths(bins[b], sizes, True), _lengths(bins[b], sizes, False)
-                    changed = True
+            takers -= takes[:, at]
+            while bins[giver] and given[giver] not in vain and spare >= capacity:
+                totals = np.array(_totals(given[giver]))
+                open_totals = totals[takers[totals] > 0]
+                if not len(open_totals):
+                    vain.add(given[giver])
+                    break
+                to = at + 1 + int(np.flatnonzero(takes[open_totals.max(), at + 1:])[-1])
+                taker = part[to]
+                given_up, back = _best_exchange(given[giver], taken[taker], capacity - fill[taker])
+                for source, target, lengths in ((giver, taker, given_up), (taker, giver, (back,))):
+                    for length in filter(None, lengths):
+                        item = next(i for i in bins[source] if sizes[i] == length)
+                        bins[source].remove(item)
+                        bins[target].append(item)
+                for b in (giver, taker):
+                    fill[b] = sum(sizes[i] for i in bins[b])
+                    given[b], taken[b] = _lengths(bins[b], sizes, True), _lengths(bins[b], sizes, False)
+                takers -= takes[:, to]
+                _note_totals(takes[:, to], taken[taker], capacity - fill[taker])
+                takers += takes[:, to]
+                vain.clear()
+                changed = True
+            if not bins[giver]:
+                spare -= capacity
     return [b for b in bins if b]
 
 
+def _note_totals(takes: np.ndarray, taken: tuple[int, ...], room: int) -> None:
+    """Mark the totals that fill a bin with ``room`` further: they are larger than what comes back, by ``room`` at most."""
+    takes[:] = False
+    for back in (0, *taken):
+        takes[back + 1:back + room + 1] = True
+
+
+def _totals(given: tuple[int, ...]) -> list[int]:
+    """The lengths of a bin and the sums of two of them."""
+    return list({*given, *(a + b for i, a in enumerate(given) for b in given[i + 1:])})
+
+
 def _pack_group(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable").reset_index(drop=True)
     sizes = rows["length"].tolist()

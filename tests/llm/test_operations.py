@@ -205,6 +205,13 @@ def test_local_search_empties_bins():
     assert sorted(i for b in packed for i in b) == [0, 1, 2, 3, 4] and len(packed) == 2
 
 
+def test_local_search_offers_every_fuller_bin():
+    """Only the last of many partners has room for the smallest piece."""
+    sizes = [2, 8] + [9] * 200
+    packed = packing.local_search([[i] for i in range(len(sizes))], sizes, 10)
+    assert sorted(i for b in packed for i in b) == list(range(len(sizes))) and len(packed) == 201
+
+
 def test_equal_pieces_pack_at_once():
     for length in (101, 30, 1500):
         begun = time.process_time()
