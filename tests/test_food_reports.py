@@ -7,10 +7,11 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from kiln.functions import png
-from kiln.operators import images
+from kiln.functions import network, png
+from kiln.operators import images, scoring
 from kiln.plans import food, models
 
 
@@ -69,6 +70,32 @@ def test_decoding_hands_on_pixels_in_bounded_parts(monkeypatch):
     assert max(sizes) <= 1300 and sum(sizes) == 40 * 300
 
 
+def test_scoring_takes_few_images_at_a_time(spark, monkeypatch):
+    """However many images arrive at once, only a few go through the network together."""
+    together = []
+    monkeypatch.setattr(network, "forward", lambda net, x, upto=None: together.append(len(x)) or x[:, 0, 0, :2])
+    images_df = spark.createDataFrame([], "file_id bigint, height int, width int, channels int, pixels binary")
+    monkeypatch.setattr(type(images_df), "mapInArrow", lambda self, run, schema: run)
+    run = scoring.score_images(images_df, [{"type": "flatten", "config": {}}])
+    rows = [{"file_id": i, "height": 32, "width": 32, "channels": 3, "pixels": bytes([i % 256]) * 3072} for i in range(1000)]
+    scored = [row for part in run([pa.RecordBatch.from_pylist(rows)]) for row in part.to_pylist()]
+    assert scored == [{"file_id": i, "output": [i % 256] * 2} for i in range(1000)]
+    assert max(together) <= 128 and sum(together) == 1000
+
+
+def test_decoding_works_on_arrow_batches_in_parts(spark, monkeypatch):
+    """A batch of many images is handed on in small parts; nulls, empty and broken files keep their rows."""
+    monkeypatch.setattr(images, "OUTPUT_BYTES", 1000)
+    good = png.encode(np.arange(300).astype(np.uint8).reshape(10, 10, 3))
+    files = spark.createDataFrame([], "file_id bigint, content binary")
+    monkeypatch.setattr(type(files), "mapInArrow", lambda self, run, schema: run)
+    contents = [(good, None, b"", b"no picture")[i % 4] for i in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(contents, pa.binary())], names=["file_id", "content"])
+    parts = list(images.decode_images(files)([batch]))
+    assert max(p.num_rows for p in parts) <= 16 and [r for p in parts for r in p["file_id"].to_pylist()] == list(range(40))
+    assert [s for p in parts for s in p["status"].to_pylist()] == ["ok", "empty", "empty", "undecodable"] * 10
+
+
 def test_image_tables_of_the_collection(spark, small_tables):
     """Decoded, resized, filtered and rescaled images agree with decoding each current file by itself."""
     current = {r.file_id for r in food.current_listing(spark, small_tables).collect()}
