@@ -25,21 +25,22 @@ from kiln.llm.tokens import byte_ranks
 # How byte-level vocabularies split text before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_TEXT = 100_000  # characters; the faster encoder's pattern can run out of stack on long white space
+TEXT_AT_ONCE = 1 << 20  # bytes of texts that are aligned together; arrays over their tokens take some fifty times that
+LINKS_AT_ONCE = 1 << 19  # links that are counted or looked up together
 
 
 class ByteTokens:
     """A byte-level BPE file of the tokenizers library; special tokens in a text are plain text.
 
     Texts are encoded with the file's vocabulary as merge ranks, which gives the
-    same ids in a third of the time.  Long texts go to the tokenizers library.
+    same ids in a third of the time.  Long texts go to the tokenizers library,
+    which is only loaded for them.
     """
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
+        self.path = path
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         ranks = byte_ranks(vocabulary)
@@ -48,6 +49,14 @@ class ByteTokens:
         for token, rank in ranks.items():
             self.tokens[rank] = token
 
+    @functools.cached_property
+    def whole(self):
+        from tokenizers import Tokenizer
+
+        whole = Tokenizer.from_file(self.path)
+        whole.encode_special_tokens = True
+        return whole
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [self.fast.encode_to_numpy(t, disallowed_special=()) if len(t) <= LONG_TEXT
                 else np.array(self.whole.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts]
@@ -168,7 +177,7 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column(1), 2 << 20):
+            for first, texts in text_slices(batch.column(1), TEXT_AT_ONCE):
                 full = pc.greater(pc.binary_length(texts), 0)
                 rows = {"n_a": np.zeros(len(texts), np.int64), "n_b": np.zeros(len(texts), np.int64)}
                 groups, links = pa.array([""] * len(texts)), np.full(len(texts), b"", object)
@@ -189,12 +198,29 @@ def piece_count(piece_file: str) -> int:
     return len(PieceTokens(piece_file).tokens)
 
 
+def link_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The links of a binary column, in runs of whole rows of about ``LINKS_AT_ONCE`` links.
+
+    Yields each run's first row number, its links, and where each row's links begin and
+    end among them.  Links are read where they lie: a batch of documents holds tens of
+    megabytes of them, which would be copied several times over.
+    """
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset) if len(column) else np.zeros(1, np.int64)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + 8 * LINKS_AT_ONCE, side="right")) - 1)
+        ends = (offsets[first:last + 1] - offsets[first]) // 8
+        yield first, np.frombuffer(data, "<i8", ends[-1], offsets[first]) if ends[-1] else np.zeros(0, np.int64), ends
+        first = last
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """link and n: how often each pair of ids is linked in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            links = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<i8")
+        for links in (run[1] for batch in batches for run in link_runs(batch.column(0))):
             fresh, n = np.unique(links, return_counts=True)
             keys, at = np.unique(np.concatenate([keys, fresh]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, n]), len(keys)).astype(np.int64)
@@ -224,12 +250,12 @@ def rate_links(aligned: DataFrame, counts: DataFrame, pieces: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, n, is_best = shared.value
         for batch in batches:
-            links = batch.column("links")
-            ends = np.cumsum([0, *(x // 8 for x in pc.binary_length(links).to_pylist())])
-            at = np.searchsorted(link, np.frombuffer(b"".join(links.to_pylist()), "<i8"))
-            sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[ends] for x in (n, is_best)]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in names] + [pa.array(np.diff(x)) for x in (ends, *sums)],
-                                             names=[*names, "n_links", "count_sum", "n_best"])
+            for first, links, ends in link_runs(batch.column("links")):
+                at = np.searchsorted(link, links)
+                sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[ends] for x in (n, is_best)]
+                own = batch.slice(first, len(ends) - 1)
+                yield pa.RecordBatch.from_arrays([own.column(c) for c in names] + [pa.array(np.diff(x)) for x in (ends, *sums)],
+                                                 names=[*names, "n_links", "count_sum", "n_best"])
 
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in aligned.schema if f.name != "links"]
     return aligned.mapInArrow(run, ", ".join([*kinds, "n_links bigint", "count_sum bigint", "n_best bigint"]))

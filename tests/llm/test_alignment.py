@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -72,6 +74,20 @@ def test_common_ends_of_random_rows():
         assert [x.tolist() for x in alignment.common_ends(a, b)] == [[r.index(e) for e in ends] for r in rows]
 
 
+def test_links_are_read_in_bounded_runs_without_copies():
+    sizes = [0, 3, alignment.LINKS_AT_ONCE - 3, 1, 0, 2 * alignment.LINKS_AT_ONCE, 5, 0]
+    rows = [np.arange(n, dtype="<i8") + k for k, n in enumerate(sizes)]
+    column = pa.array([b"12345678", *(r.tobytes() for r in rows)], pa.binary())[1:]
+    before, found = pa.total_allocated_bytes(), []
+    for first, links, ends in alignment.link_runs(column):
+        assert first == len(found) and (len(links) <= alignment.LINKS_AT_ONCE or len(ends) == 2)
+        assert not links.flags.owndata or not len(links)
+        found += [links[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+    assert pa.total_allocated_bytes() - before < 10_000
+    assert [r.tolist() for r in found] == [r.tolist() for r in rows]
+    assert not list(alignment.link_runs(pa.array([], pa.binary())))
+
+
 def test_no_documents(spark, no_documents, files):
     aligned = alignment.align_texts(no_documents, *files)
     assert alignment.rate_links(aligned, alignment.link_counts(aligned), 10).count() == 0
