@@ -71,6 +71,16 @@ def test_upsert_order_and_restart(spark, small_tables, tmp_path):
     assert bad == {p for p, r in brute_current(small_tables).items() if png.try_decode(r["content"])[1] is None}
 
 
+def test_current_images_move_only_metadata(spark, small_tables, tmp_path):
+    """Stored pixels are not read for the current listing, and no shuffle gathers the rows of a batch."""
+    table = str(tmp_path / "table")
+    ingest.upsert_batch(read_table(spark, small_tables, "image_files"), 0, table)
+    for current in (ingest.current_images(spark, table), ingest.quarantine(spark, table)):
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(path" in plan
+        assert "pixels" not in plan and "hashpartitioning(batch" not in plan
+
+
 def test_split_materialize_once(spark, small_tables):
     want = sorted(tuple(r) for r in food.manifest_split(spark, small_tables).collect())
     first = sorted(tuple(r) for r in food.split_materialize_once(spark, small_tables).collect())
