@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kiln.functions import network
@@ -72,6 +73,20 @@ def test_training_lowers_the_loss():
     assert _loss(layers, x, y, "binary") < before
 
 
+def test_pixels_stay_bytes_until_their_batch_is_trained():
+    """A shard's images take no more memory than their bytes, and train as scaled floats do."""
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 256, (7, 6, 6, 2), dtype=np.uint8)
+    y = rng.integers(0, 2, (7, 1)).astype(float)
+    held = training._inputs(pd.DataFrame({"height": 6, "width": 6, "channels": 2, "pixels": [i.tobytes() for i in x]}), "pixels")
+    assert held.nbytes == x.nbytes
+    from_bytes, _, _ = network.train_batches(_net(1, "sigmoid"), held, y, 3, 1e-3, "binary", np.random.default_rng(4),
+                                             scale=training.PIXEL_SCALE)
+    from_floats, _, _ = network.train_batches(_net(1, "sigmoid"), x * training.PIXEL_SCALE, y, 3, 1e-3, "binary",
+                                              np.random.default_rng(4))
+    assert from_bytes == from_floats
+
+
 def test_resume_runs_remaining_epochs(spark, small_tables):
     rows = training.food_training_resume(spark, small_tables).collect()
     epochs = [r.epoch for r in rows]
