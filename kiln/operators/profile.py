churn_drift_report: remove repeated accounts once

Symptom: churn_drift_report moved several times its input through shuffles: 87 MB written and 130 MB read for 13 MB of churn files.
Evidence: Both files were read twice and the shuffled accounts three times, once for the value counts and twice for the summary. Flags were shuffled as text.
Fix: Null shares and means now come from the stored value counts that the distance already uses. churn_clean encodes flags and label before it removes repeated accounts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 432 -> 306 s, shuffle 0.85 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1320 -> 717 s, shuffle 5.06 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.63 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 455 -> 303 s, shuffle 0.85 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -227,13 +227,15 @@ def drift(df: DataFrame, cols: list[str], side: str, sides: tuple[str, str]) ->
     """
     long = df.select(side, F.inline(F.array(*(
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols))))
-    figures = [f(F.when(F.col(side) == s, F.col("value"))) for f in (F.count, F.avg) for s in sides]
-    rows = [F.count_if(F.col(side) == s) for s in sides]
-    summary = long.groupBy("column_name").agg(*(x.alias(f"{name}_{s}") for (name, s), x in zip(
-        [(n, s) for n in ("n", "mean", "rows") for s in sides], [*figures, *rows], strict=True)))
-    values = (long.where("value is not null").groupBy("column_name", "value")
-              .agg(*(F.count_if(F.col(side) == s).alias(f"here_{s}") for s in sides)))
+    # Every figure follows from how often each value occurs, so the rows are read once.  Nulls count as rows, not as values.
+    values = long.groupBy("column_name", "value").agg(
+        *(F.count_if(F.col(side) == s).alias(f"rows_{s}") for s in sides),
+        *(F.count(F.when(F.col(side) == s, F.col("value"))).alias(f"here_{s}") for s in sides))
     upto = running_totals(values, ["column_name", "value"], {f"upto_{s}": f"here_{s}" for s in sides}, within="column_name")
+    sums = [F.sum(F.when(F.col(f"here_{s}") > 0, F.col("value") * F.col(f"here_{s}"))) for s in sides]
+    summary = upto.groupBy("column_name").agg(
+        *(F.sum(f"rows_{s}").alias(f"rows_{s}") for s in sides), *(F.sum(f"here_{s}").alias(f"n_{s}") for s in sides),
+        *(F.try_divide(x, F.sum(f"here_{s}")).alias(f"mean_{s}") for x, s in zip(sums, sides, strict=True)))
     shares = [F.try_divide(f"upto_{s}", f"n_{s}") for s in sides]
     gaps = upto.join(F.broadcast(summary), "column_name").groupBy("column_name").agg(F.max(F.abs(shares[0] - shares[1])).alias("distance"))
     return summary.join(gaps, "column_name", "left").select(

@@ -138,8 +138,7 @@ def churn_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_clean(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned modelling table over both files: one row per account, flags and label as 0/1."""
-    both = prepare.distinct_accounts(_both(spark, root))
-    cleaned = prepare.clean(both)
+    cleaned = prepare.distinct_accounts(prepare.clean(_both(spark, root)))
     return cleaned.select(prepare.KEY, "source", *prepare.FEATURES[:3], *prepare.FEATURES[3:], prepare.LABEL)
 
 

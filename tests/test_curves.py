@@ -68,6 +68,19 @@ def test_drift_with_nan_and_nulls(spark):
     assert found["same"].distance == 0.0
 
 
+def test_drift_reads_its_rows_once(spark):
+    """All figures come from stored counts, and an infinite value or NaN on one side leaves the other side's mean alone."""
+    at, inf = F.col("id") + 1, float("inf")
+    df = spark.range(6).select(F.element_at(F.array(*map(F.lit, "aaabbb")), at.cast("int")).alias("side"),
+                               F.element_at(F.array(*map(F.lit, (1.0, 4.0, 4.0, inf, 4.0, None))), at.cast("int")).alias("x"),
+                               F.element_at(F.array(*map(F.lit, (float("nan"), 0.0, None, 1.0, 2.0, 2.0))), at.cast("int")).alias("y"))
+    report = profile.drift(df, ["x", "y"], "side", ("a", "b"))
+    assert "Range" not in report._jdf.queryExecution().executedPlan().toString()
+    x, y = sorted(report.collect())
+    assert (x.null_share_a, x.null_share_b, x.mean_a, x.mean_b, x.distance) == (0.0, pytest.approx(1 / 3), 3.0, inf, 0.5)
+    assert math.isnan(y.mean_a) and (y.null_share_a, y.mean_b, y.distance) == (pytest.approx(1 / 3), pytest.approx(5 / 3), 0.5)
+
+
 def test_pairs_hand_on_few_rows(spark):
     """Pair statistics do not unpivot rows: each task hands on one small table."""
     df = spark.range(10_000).select(F.col("id").cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"),
