churn_correlations: remove repeated accounts once

Symptom: churn_correlations wrote and read 75 MB of shuffle data for 10 MB of training lines.
Evidence: Repeated accounts were removed by a full shuffle twice, once only to find the column means around which products are added up.
Fix: The means are now taken over all lines, repeats included, which needs no shuffle. They only keep the sums precise; correlations and counts still cover each account once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 230 -> 172 s, shuffle 0.74 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 526 -> 380 s, shuffle 4.42 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.01 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 243 -> 206 s, shuffle 0.74 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -182,16 +182,19 @@ def pairwise_density(df: DataFrame, cols=None, bins: int = 10, ranges=None) -> D
     return counts.join(F.broadcast(_pair_names(df, cols)), "pair").select("col_a", "col_b", "bin_a", "bin_b", "n")
 
 
-def pairwise_correlation(df: DataFrame, cols=None) -> DataFrame:
+def pairwise_correlation(df: DataFrame, cols=None, means_of: DataFrame | None = None) -> DataFrame:
     """Pearson correlation for every column pair over rows where both are non-null.
 
     Each task adds up products of all columns as matrix products, and the sums of all
     tasks are merged for each pair.  Values are taken from their column's mean, which
     keeps the sums precise.  A constant column or fewer than two rows give null.
+
+    The means only need to be close.  Where ``df`` is costly to compute, ``means_of`` can
+    name rows with about the same means to take them from.
     """
     cols = cols or numeric_columns(df)
     values = df.select(*(F.col(c).cast("double").alias(str(i)) for i, c in enumerate(cols)))
-    first = values.agg(*(F.coalesce(F.avg(c), F.lit(0.0)) for c in values.columns)).first()
+    first = (df if means_of is None else means_of).agg(*(F.coalesce(F.avg(F.col(c).cast("double")), F.lit(0.0)) for c in cols)).first()
     centre = np.array(tuple(first))
     sums = ["n", "a", "b", "aa", "bb", "ab"]
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from kiln.operators import prepare
 from kiln.plans import churn, churn_sql
 from sql_comparison import assert_same_as_sql
 
@@ -28,3 +30,28 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, tables, job, sql):
     assert_same_as_sql(job(spark, tables), tables, sql)
+
+
+def test_correlations_remove_repeats_once(spark, small_tables, tmp_path, monkeypatch):
+    """An account that fills a third of the lines counts once, and the rows left after removing repeats are read once."""
+    lines = churn._train(spark, small_tables)
+    often = lines.where("account_length is not null and total_day_minutes > 300").orderBy("account_id").limit(1)
+    n = lines.select("account_id").distinct().count()
+    repeated = often.select("*", F.explode(F.sequence(F.lit(1), F.lit(n // 2)))).drop("col")
+    lines.union(repeated).write.parquet(str(tmp_path / "churn_train.parquet"))
+    want = {(r.col_a, r.col_b): (r.n, r["corr"]) for r in churn.churn_correlations(spark, small_tables).collect()}
+
+    rows_read, distinct_accounts = spark.sparkContext.accumulator(0), prepare.distinct_accounts
+
+    def counted(df):
+        def run(batches):
+            for batch in batches:
+                rows_read.add(batch.num_rows)
+                yield batch
+        return distinct_accounts(df).mapInArrow(run, df.schema)
+
+    monkeypatch.setattr(prepare, "distinct_accounts", counted)
+    found = {(r.col_a, r.col_b): (r.n, r["corr"]) for r in churn.churn_correlations(spark, str(tmp_path)).collect()}
+    assert found.keys() == want.keys()
+    assert all(found[pair] == (count, pytest.approx(corr, abs=1e-12)) for pair, (count, corr) in want.items())
+    assert rows_read.value == n
