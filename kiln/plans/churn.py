churn_feature_vectors: shuffle packed features only

Symptom: churn_feature_vectors wrote and read 81 MB of shuffle data for 13 MB of churn files.
Evidence: Repeated accounts were removed from all 13 features as separate columns, flags still as text, and once more in full only to count accounts with a null feature.
Fix: Features are packed into their array before repeats are removed, and the count shuffles one flag for each account.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 361 -> 275 s, shuffle 0.81 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 934 -> 630 s, shuffle 4.82 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 309 -> 286 s, shuffle 0.81 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -184,12 +184,15 @@ def churn_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
     Accounts with a null feature are left out; their count is written to a report.
     """
-    cleaned = prepare.clean(prepare.distinct_accounts(_both(spark, root)))
+    cleaned = prepare.clean(_both(spark, root))
     out = session.fresh_dir(spark, "churn_features")
-    n_excluded = cleaned.where(prepare.has_null_feature()).count()
+    # Each use narrows the lines before repeats are removed, as every column left is shuffled.
+    incomplete = prepare.distinct_accounts(cleaned.select(prepare.KEY, prepare.has_null_feature().alias("incomplete")))
+    n_excluded = incomplete.where("incomplete").count()
     session.write_report(os.path.join(out, "report.json"), {"excluded_null_feature": n_excluded})
-    kept = prepare.complete_rows(cleaned, label=None)
-    return kept.select(prepare.KEY, "source", prepare.feature_array().alias("features"), prepare.LABEL)
+    features = F.when(~prepare.has_null_feature(), prepare.feature_array())
+    packed = cleaned.select(prepare.KEY, "source", features.alias("features"), prepare.LABEL)
+    return prepare.complete_rows(prepare.distinct_accounts(packed), ["features"], label=None)
 
 
 # ---------------------------------------------------------------- modelling

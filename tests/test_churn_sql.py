@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from kiln import session
 from kiln.operators import prepare
 from kiln.plans import churn, churn_sql
 from sql_comparison import assert_same_as_sql
@@ -55,3 +56,15 @@ def test_correlations_remove_repeats_once(spark, small_tables, tmp_path, monkeyp
     assert found.keys() == want.keys()
     assert all(found[pair] == (count, pytest.approx(corr, abs=1e-12)) for pair, (count, corr) in want.items())
     assert rows_read.value == n
+
+
+def test_feature_vectors_shuffle_packed_features(spark, tables, monkeypatch):
+    """Repeats are removed from packed features, and for the report from one flag; every account is kept or reported."""
+    shuffled, reports, distinct_accounts = [], [], prepare.distinct_accounts
+    monkeypatch.setattr(prepare, "distinct_accounts", lambda df: shuffled.append(df.columns) or distinct_accounts(df))
+    monkeypatch.setattr(session, "write_report", lambda path, report: reports.append(report))
+    kept = churn.churn_feature_vectors(spark, tables).collect()
+    accounts = {r.account_id for r in churn._both(spark, tables).select("account_id").collect()}
+    assert len(kept) + reports[0]["excluded_null_feature"] == len(accounts) and 0 < len(kept) < len(accounts)
+    assert all(len(r.features) == 13 and None not in r.features for r in kept)
+    assert shuffled == [["account_id", "incomplete"], ["account_id", "source", "features", "churn"]]
